@@ -49,6 +49,7 @@ JOURNAL_COLUMNS = [
     "ts",
     "feed_id",
     "client",
+    "sub",
     "tx",
     "type",
     "ok",
@@ -57,10 +58,14 @@ JOURNAL_COLUMNS = [
     "d_available",
     "d_held",
     "ref_seq",
+    "ref_amount",
     "ref_feed",
     "avail_before",
+    "avail_after",
 ]
 
+CONTROL = ("dispute", "resolve", "chargeback")
+
 
 def _zero():
     return F.lit(0).cast(MONEY)
@@ -70,19 +75,25 @@ class Ledger:
     """Settlement of a set of valid rows (see :func:`classify.ledger_rows`).
 
     ``hold`` is the withdrawal hold: ``0`` (arrival order), a duration, or
-    ``"end"``. The attributes are lazily built DataFrames sharing one plan.
+    ``"end"``. ``sub`` optionally names a bigint column that splits a client's
+    rows into independent books (for example one replay per snapshot day); the
+    book key is then ``(client, sub)``. The attributes are lazily built
+    DataFrames sharing one plan.
     """
 
-    def __init__(self, rows: DataFrame, hold=0, scan_partitions: int | None = None):
+    def __init__(self, rows: DataFrame, hold=0, sub: str | None = None,
+                 scan_partitions: int | None = None):
         self.hold = hold
         self.scan_partitions = scan_partitions
-        self.rows = with_order(rows, hold)
+        rows = with_order(rows, hold)
+        self.rows = rows.withColumn("sub", F.col(sub).cast("bigint") if sub else F.lit(0).cast("bigint"))
+        self.book = ["client", "sub"]
 
-    # -- step 1: per (client, tx) --------------------------------------------
+    # -- step 1: per (book, tx) ----------------------------------------------
     @cached_property
     def _by_id(self) -> DataFrame:
         r = self.rows
-        wt = Window.partitionBy("client", "tx")
+        wt = Window.partitionBy(*self.book, "tx")
         t = F.col("type")
         first_positive = F.min(
             F.when(
@@ -96,16 +107,12 @@ class Ledger:
             )
         ).over(wt)
         r = r.withColumn("cand", first_positive)
-        r = r.withColumn(
-            "repeated", F.count(F.when(t == "withdraw", F.lit(1))).over(wt) > 1
-        )
+        r = r.withColumn("repeated", F.count(F.when(t == "withdraw", F.lit(1))).over(wt) > 1)
         r = r.withColumn(
             "matched",
-            t.isin("dispute", "resolve", "chargeback")
-            & F.col("cand").isNotNull()
-            & (F.col("ok") > F.col("cand.ok")),
+            t.isin(*CONTROL) & F.col("cand").isNotNull() & (F.col("ok") > F.col("cand.ok")),
         )
-        wm = Window.partitionBy("client", "tx", "matched").orderBy("ok")
+        wm = Window.partitionBy(*self.book, "tx", "matched").orderBy("ok")
         prev = F.lag(t).over(wm)
         was_open = F.col("matched") & F.coalesce(prev == "dispute", F.lit(False))
         r = r.withColumn("was_open", was_open)
@@ -114,13 +121,13 @@ class Ledger:
         )
         return r.withColumn("effective", effective)
 
-    # -- step 2: per client ----------------------------------------------------
+    # -- step 2: per book ------------------------------------------------------
     @cached_property
     def client_state(self) -> DataFrame:
-        """``client, open (ok, seq, ts), lock (ok, seq, ts, tx)`` for every client with rows."""
+        """``client, sub, open (ok, seq, ts), lock (ok, seq, ts, tx)`` for every book with rows."""
         r = self._by_id
         t = F.col("type")
-        return r.groupBy("client").agg(
+        return r.groupBy(*self.book).agg(
             F.min(
                 F.when(
                     t == "deposit",
@@ -140,10 +147,10 @@ class Ledger:
             ).alias("lock"),
         )
 
-    # -- step 3: outcomes of everything but withdrawals --------------------------
+    # -- step 3: outcomes of everything but the funds check ----------------------
     @cached_property
     def _decided(self) -> DataFrame:
-        r = self._by_id.join(self.client_state, "client", "left")
+        r = self._by_id.join(self.client_state, self.book, "left")
         t = F.col("type")
         ok = F.col("ok")
         no_account = F.col("open").isNull() | (ok < F.col("open.ok"))
@@ -182,15 +189,13 @@ class Ledger:
             .when(t.isin("resolve", "chargeback"), -d)
             .otherwise(_zero())
         )
-        ref_seq = F.when(
-            (t == "deposit") & (F.col("outcome") == "duplicate"), F.col("cand.seq")
-        ).when(t.isin("dispute", "resolve", "chargeback") & live, F.col("cand.seq"))
-        ref_feed = F.when(t.isin("dispute", "resolve", "chargeback") & live, F.col("cand.feed_id"))
+        refers = ((t == "deposit") & (F.col("outcome") == "duplicate")) | (t.isin(*CONTROL) & live)
         return r.select(
             "seq",
             "ts",
             "feed_id",
             "client",
+            "sub",
             "tx",
             "type",
             "ok",
@@ -198,31 +203,35 @@ class Ledger:
             "outcome",
             d_available.cast(MONEY).alias("d_available"),
             d_held.cast(MONEY).alias("d_held"),
-            ref_seq.alias("ref_seq"),
-            ref_feed.alias("ref_feed"),
+            F.when(refers, F.col("cand.seq")).alias("ref_seq"),
+            F.when(refers, F.col("cand.amount")).alias("ref_amount"),
+            F.when(t.isin(*CONTROL) & live, F.col("cand.feed_id")).alias("ref_feed"),
             F.lit(None).cast(MONEY).alias("avail_before"),
+            F.lit(None).cast(MONEY).alias("avail_after"),
             "repeated",
-            F.when(live, d).alias("matched_amount"),
         )
 
     # -- step 4: withdrawals -----------------------------------------------------
     @cached_property
     def withdrawals(self) -> DataFrame:
-        """Withdrawals that reached the funds check, decided in order."""
+        """Withdrawals of opened accounts, decided in order, with the balance around each."""
         d = self._decided
-        pending = d.filter((F.col("type") == "withdraw") & F.col("outcome").isNull())
-        movers = d.filter(F.col("d_available") != 0)
-        events = pending.select(
-            "client", "ok", "seq", "tx", "ts", "feed_id",
+        scanned = (F.col("type") == "withdraw") & (
+            F.col("outcome").isNull() | (F.col("outcome") == "locked")
+        )
+        events = d.filter(scanned).select(
+            "client", "sub", "ok", "seq", "tx", "ts", "feed_id",
             F.lit(True).alias("is_withdrawal"),
             F.col("posted").alias("delta"),
             "repeated",
+            F.col("outcome").alias("preset"),
         ).unionByName(
-            movers.select(
-                "client", "ok", "seq", "tx", "ts", "feed_id",
+            d.filter(F.col("d_available") != 0).select(
+                "client", "sub", "ok", "seq", "tx", "ts", "feed_id",
                 F.lit(False).alias("is_withdrawal"),
                 F.col("d_available").alias("delta"),
                 F.lit(False).alias("repeated"),
+                F.lit(None).cast("string").alias("preset"),
             )
         )
         return decide_withdrawals(events, self.scan_partitions)
@@ -231,12 +240,15 @@ class Ledger:
     def journal(self) -> DataFrame:
         """One row per valid row: outcome, ``d_available``, ``d_held`` and references.
 
-        ``ref_seq`` is the accepted row a duplicate repeats, or the deposit a
-        dispute, resolve or chargeback refers to; ``ref_feed`` that deposit's
-        feed. ``avail_before`` is set for withdrawals that reached the funds check.
+        ``ref_seq``/``ref_amount`` give the accepted row a duplicate repeats, or
+        the deposit a dispute, resolve or chargeback refers to (``ref_feed`` is
+        that deposit's feed). ``avail_before``/``avail_after`` are set for
+        withdrawals of opened accounts.
         """
         d = self._decided
-        settled = d.filter(~((F.col("type") == "withdraw") & F.col("outcome").isNull()))
+        settled = d.filter(
+            ~((F.col("type") == "withdraw") & (F.col("outcome").isNull() | (F.col("outcome") == "locked")))
+        )
         w = self.withdrawals
         applied = F.col("outcome") == "applied"
         scanned = w.select(
@@ -244,6 +256,7 @@ class Ledger:
             "ts",
             "feed_id",
             "client",
+            "sub",
             "tx",
             F.lit("withdraw").alias("type"),
             F.struct(F.col("k1").alias("k1"), F.col("k2").alias("k2"), F.col("seq").alias("seq")).alias("ok"),
@@ -252,24 +265,31 @@ class Ledger:
             F.when(applied, -F.col("delta")).otherwise(_zero()).cast(MONEY).alias("d_available"),
             _zero().alias("d_held"),
             "ref_seq",
+            "ref_amount",
             F.lit(None).cast("bigint").alias("ref_feed"),
             "avail_before",
+            "avail_after",
         )
         return settled.select(*JOURNAL_COLUMNS).unionByName(scanned)
 
     @cached_property
-    def accounts(self) -> DataFrame:
-        """One row per opened account: ``client, available, held, total, locked``."""
+    def accounts_by_book(self) -> DataFrame:
+        """One row per opened book: ``client, sub, available, held, total, locked``."""
         j = self.journal.filter(F.col("outcome") != "no_account")
-        agg = j.groupBy("client").agg(
+        agg = j.groupBy(*self.book).agg(
             F.sum("d_available").alias("available"),
             F.sum("d_held").alias("held"),
             F.max((F.col("type") == "chargeback") & (F.col("outcome") == "applied")).alias("locked"),
         )
         return agg.select(
-            "client",
+            *self.book,
             F.col("available").cast(MONEY).alias("available"),
             F.col("held").cast(MONEY).alias("held"),
             (F.col("available") + F.col("held")).cast(MONEY).alias("total"),
             "locked",
         )
+
+    @cached_property
+    def accounts(self) -> DataFrame:
+        """One row per opened account: ``client, available, held, total, locked``."""
+        return self.accounts_by_book.drop("sub")

@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 
 _PASS_THROUGH = [
     T.StructField("client", T.LongType()),
+    T.StructField("sub", T.LongType()),
     T.StructField("seq", T.LongType()),
     T.StructField("tx", T.LongType()),
     T.StructField("ts", T.TimestampType()),
@@ -43,6 +44,7 @@ SCAN_SCHEMA = T.StructType(
         T.StructField("avail_before", T.DecimalType(38, 4)),
         T.StructField("avail_after", T.DecimalType(38, 4)),
         T.StructField("ref_seq", T.LongType()),
+        T.StructField("ref_amount", T.DecimalType(38, 4)),
     ]
 )
 _PASS_NAMES = [f.name for f in _PASS_THROUGH]
@@ -51,29 +53,34 @@ _ZERO = Decimal(0)
 
 
 def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    client = None
+    book = None
     avail = _ZERO
-    accepted: dict[int, int] = {}
+    accepted: dict[int, tuple[int, Decimal]] = {}
     for pdf in batches:
-        outcomes, befores, afters, refs = [], [], [], []
+        outcomes, befores, afters, refs, ref_amounts = [], [], [], [], []
         cols = (
             pdf["client"].tolist(),
+            pdf["sub"].tolist(),
             pdf["is_withdrawal"].tolist(),
             pdf["delta"].tolist(),
             pdf["seq"].tolist(),
             pdf["tx"].tolist(),
             pdf["repeated"].tolist(),
+            pdf["preset"].tolist(),
         )
-        for c, is_w, delta, seq, tx, repeated in zip(*cols):
-            if c != client:
-                client, avail, accepted = c, _ZERO, {}
+        for c, sub, is_w, delta, seq, tx, repeated, preset in zip(*cols):
+            if (c, sub) != book:
+                book, avail, accepted = (c, sub), _ZERO, {}
             if not is_w:
                 avail += delta
                 continue
             before = avail
-            ref = None
-            if repeated and tx in accepted:
-                outcome, ref = "duplicate", accepted[tx]
+            ref = ref_amount = None
+            if preset is not None:
+                outcome = preset
+            elif repeated and tx in accepted:
+                outcome = "duplicate"
+                ref, ref_amount = accepted[tx]
             elif delta <= 0:
                 outcome = "non_positive"
             elif delta > avail:
@@ -82,34 +89,41 @@ def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 outcome = "applied"
                 avail -= delta
                 if repeated:
-                    accepted[tx] = seq
+                    accepted[tx] = (seq, delta)
             outcomes.append(outcome)
             befores.append(before)
             afters.append(avail)
             refs.append(ref)
+            ref_amounts.append(ref_amount)
         if outcomes:
             out = pdf.loc[pdf["is_withdrawal"].astype(bool), _PASS_NAMES].reset_index(drop=True)
             out["outcome"] = outcomes
             out["avail_before"] = befores
             out["avail_after"] = afters
             out["ref_seq"] = pd.Series(refs, dtype="Int64")
+            out["ref_amount"] = ref_amounts
             yield out
 
 
 def decide_withdrawals(events: DataFrame, num_partitions: int | None = None) -> DataFrame:
     """Run the ordered scan.
 
-    ``events`` has ``client, ok, seq, tx, ts, feed_id, is_withdrawal, delta,
-    repeated``: ``delta`` is the change to ``available`` for a non-withdrawal row
-    and the posted amount for a withdrawal; ``repeated`` marks withdrawal ids that
-    occur more than once for the client (only those need remembering).
+    ``events`` has ``client, sub, ok, seq, tx, ts, feed_id, is_withdrawal, delta,
+    repeated, preset``. A book is one ``(client, sub)``; ``sub`` separates
+    independent replays of the same client (0 when there is one). ``delta`` is
+    the change to ``available`` for a non-withdrawal row and the posted amount
+    for a withdrawal; ``repeated`` marks withdrawal ids that occur more than once
+    in the book (only those need remembering); ``preset`` is an outcome already
+    decided (a locked account), for which the scan only reports the balance.
 
     Returns one row per withdrawal with its identifying columns, ``k1, k2`` of
     its order key, ``delta`` (its posted amount), ``outcome``, ``avail_before``,
-    ``avail_after`` and ``ref_seq`` (the accepted row a duplicate repeats).
+    ``avail_after``, and for a duplicate the accepted row it repeats
+    (``ref_seq``, ``ref_amount``).
     """
     df = events.select(
         "client",
+        "sub",
         "ok",
         "seq",
         "tx",
@@ -118,11 +132,14 @@ def decide_withdrawals(events: DataFrame, num_partitions: int | None = None) ->
         "is_withdrawal",
         "delta",
         "repeated",
+        "preset",
     )
-    df = df.repartition(num_partitions, "client") if num_partitions else df.repartition("client")
-    df = df.sortWithinPartitions("client", "ok")
+    keys = ["client", "sub"]
+    df = df.repartition(num_partitions, *keys) if num_partitions else df.repartition(*keys)
+    df = df.sortWithinPartitions(*keys, "ok")
     df = df.select(
         "client",
+        "sub",
         "seq",
         "tx",
         "ts",
@@ -132,5 +149,6 @@ def decide_withdrawals(events: DataFrame, num_partitions: int | None = None) ->
         "is_withdrawal",
         F.col("delta").cast("decimal(38,4)").alias("delta"),
         F.coalesce(F.col("repeated"), F.lit(False)).alias("repeated"),
+        "preset",
     )
     return df.mapInPandas(_scan, SCAN_SCHEMA)
