@@ -58,12 +58,14 @@ def parse_amounts(raw: DataFrame) -> DataFrame:
     )
 
 
-def ledger_rows(raw: DataFrame, type_aliases: dict[str, str] | None = None) -> DataFrame:
+def ledger_rows(
+    raw: DataFrame, type_aliases: dict[str, str] | None = None, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Valid rows with the columns the ledger needs and their posted amount.
 
     ``posted`` is the amount as booked: deposits cut toward zero at 4 places,
     withdrawals rounded half to even; null for the control kinds, whose own
-    amount the ledger ignores.
+    amount the ledger ignores. Columns named in ``keep`` are passed through.
     """
     df = annotate(raw, type_aliases).filter(F.col("reason").isNull())
     posted = (
@@ -80,6 +82,7 @@ def ledger_rows(raw: DataFrame, type_aliases: dict[str, str] | None = None) -> D
         F.col("kind").alias("type"),
         F.col("amount").alias("amount_text"),
         posted.alias("posted"),
+        *keep,
     )
 
 

@@ -18,6 +18,7 @@ from tallybook.operators.classify import WITHDRAWAL_ALIAS, ledger_rows
 from tallybook.operators.ledger import Ledger
 from tallybook.operators.order import HOLD_END, ONE_DAY, hold_withdrawals as _hold_withdrawals
 from tallybook.plans import reports
+from tallybook.sources import csv_feed
 from tallybook.sources.tables import read_feed, read_table
 
 # Cut-off of the point-in-time balance report: 2026-04-01T00:00:00 UTC.
@@ -238,3 +239,46 @@ def upsert_account_book(spark: SparkSession, folder: str) -> DataFrame:
     return merge_account_book(
         read_table(spark, folder, "account_book"), account_balances(spark, folder), as_of=F.current_timestamp()
     )
+
+
+# -- delivered CSV files ---------------------------------------------------------------
+
+
+def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "feed_files").select(
+        "file_path", "line_no", "line", "feed_id", "delivered_at"
+    )
+
+
+def validate_feed_headers(spark: SparkSession, folder: str) -> DataFrame:
+    return csv_feed.validate_feed_headers(_lines(spark, folder))
+
+
+def scan_transactions_csv(spark: SparkSession, folder: str) -> DataFrame:
+    return csv_feed.scan_transactions_csv(_lines(spark, folder))
+
+
+def enforce_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return csv_feed.enforce_keys(_lines(spark, folder))
+
+
+def enforce_keys_narrow(spark: SparkSession, folder: str) -> DataFrame:
+    return csv_feed.enforce_keys(_lines(spark, folder), narrow=True)
+
+
+def union_partner_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    u = csv_feed.union_partner_feeds(_lines(spark, folder), read_table(spark, folder, "partner_feeds"))
+    return u.select("file_path", "line_no", "feed_id", "rank", "ord")
+
+
+def multi_feed_settlement(spark: SparkSession, folder: str) -> DataFrame:
+    return csv_feed.multi_feed_settlement(_lines(spark, folder), read_table(spark, folder, "partner_feeds"))
+
+
+def settle_feed_csv(spark: SparkSession, folder: str) -> DataFrame:
+    return csv_feed.settle_feed_csv(_lines(spark, folder))
+
+
+def write_accounts_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The report lines of the settled accounts (see ``csv_feed.write_accounts_csv``)."""
+    return csv_feed.account_lines(account_balances(spark, folder))

@@ -1,0 +1,241 @@
+"""Stateful settlement of a live feed.
+
+Rows are grouped by client (``applyInPandasWithState``) and each client's book
+is carried from one micro-batch to the next in the state store, so the result
+does not depend on how the feed is split into batches, and a restart from the
+checkpoint resumes exactly where the last committed batch ended.
+
+Per client the state holds the book (available, held, lock), the accepted
+deposits (id -> amount, never expired: a dispute has no deadline), the accepted
+withdrawal ids, the open disputes and, with a withdrawal hold, the rows waiting
+for event time to pass them.
+
+With no hold, rows apply as they arrive, in ``seq`` order. With a hold every
+row waits until the watermark passes its effective time (``ts``, or ``ts +
+hold`` for a withdrawal); an event-time timer wakes the client up, so a held
+withdrawal is released even if the client sends nothing more. Rows are then
+applied in the batch order of ``(effective time, withdrawal first, seq)``.
+
+Each call emits flat event rows of several kinds, which the sinks split:
+``row`` (one per applied feed row with its outcome and the book after it),
+``account`` (the book after the call), ``lock`` (the chargeback that locked the
+account) and ``dispute`` (a dispute opened or closed).
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator
+from decimal import Decimal
+
+import pandas as pd
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState
+
+_Q = Decimal("0.0001")
+_ZERO = Decimal(0)
+
+EVENT_SCHEMA = T.StructType(
+    [
+        T.StructField("kind", T.StringType()),
+        T.StructField("client", T.LongType()),
+        T.StructField("seq", T.LongType()),
+        T.StructField("tx", T.LongType()),
+        T.StructField("ts", T.TimestampType()),
+        T.StructField("type", T.StringType()),
+        T.StructField("outcome", T.StringType()),
+        T.StructField("d_available", T.DecimalType(38, 4)),
+        T.StructField("d_held", T.DecimalType(38, 4)),
+        T.StructField("available", T.DecimalType(38, 4)),
+        T.StructField("held", T.DecimalType(38, 4)),
+        T.StructField("locked", T.BooleanType()),
+        T.StructField("amount", T.DecimalType(38, 4)),
+        T.StructField("ref_seq", T.LongType()),
+        T.StructField("open", T.BooleanType()),
+        T.StructField("late", T.LongType()),
+    ]
+)
+STATE_SCHEMA = T.StructType([T.StructField("book", T.StringType())])
+_FIELDS = [f.name for f in EVENT_SCHEMA.fields]
+
+
+class Book:
+    """One client's account and the id registers the rules consult."""
+
+    def __init__(self, data: dict | None = None):
+        d = data or {}
+        self.opened = d.get("o", False)
+        self.locked = d.get("l", False)
+        self.available = Decimal(d.get("a", "0"))
+        self.held = Decimal(d.get("h", "0"))
+        self.deposits = {int(k): (Decimal(v[0]), v[1]) for k, v in d.get("d", {}).items()}
+        self.withdrawals = set(d.get("w", []))
+        self.disputes = {int(k): v for k, v in d.get("x", {}).items()}
+        self.pending = d.get("p", [])
+        self.last_key = tuple(d["k"]) if d.get("k") else None
+        self.late = d.get("n", 0)
+
+    def dump(self) -> str:
+        return json.dumps(
+            {
+                "o": self.opened,
+                "l": self.locked,
+                "a": str(self.available),
+                "h": str(self.held),
+                "d": {str(k): [str(v[0]), v[1]] for k, v in self.deposits.items()},
+                "w": sorted(self.withdrawals),
+                "x": {str(k): v for k, v in self.disputes.items()},
+                "p": self.pending,
+                "k": list(self.last_key) if self.last_key else None,
+                "n": self.late,
+            }
+        )
+
+    def apply(self, kind: str, tx: int, posted: Decimal | None, seq: int):
+        """Apply one row; return (outcome, d_available, d_held, amount, ref_seq, dispute_event)."""
+        da = dh = _ZERO
+        amount = ref = None
+        event = None
+        if kind == "deposit":
+            self.opened = True
+            if self.locked:
+                out = "locked"
+            elif tx in self.deposits:
+                out, ref = "duplicate", self.deposits[tx][1]
+            elif posted <= 0:
+                out = "non_positive"
+            else:
+                out, da = "applied", posted
+                self.deposits[tx] = (posted, seq)
+        elif not self.opened:
+            out = "no_account"
+        elif kind == "withdraw":
+            if self.locked:
+                out = "locked"
+            elif tx in self.withdrawals:
+                out = "duplicate"
+            elif posted <= 0:
+                out = "non_positive"
+            elif posted > self.available:
+                out = "insufficient_funds"
+            else:
+                out, da = "applied", -posted
+                self.withdrawals.add(tx)
+        elif kind == "dispute":
+            if tx in self.disputes:
+                out = "already_disputed"
+            elif tx not in self.deposits:
+                out = "unknown_deposit"
+            else:
+                d, ref = self.deposits[tx]
+                out, da, dh, amount = "applied", -d, d, d
+                self.disputes[tx] = seq
+                event = (True, d, seq)
+        else:
+            if tx not in self.disputes:
+                out = "not_disputed"
+            else:
+                opened_seq = self.disputes.pop(tx)
+                d, ref = self.deposits[tx]
+                amount = d
+                if kind == "resolve":
+                    out, da, dh = "applied", d, -d
+                else:
+                    out, dh = "applied", -d
+                    self.locked = True
+                event = (False, d, opened_seq)
+        self.available += da
+        self.held += dh
+        return out, da, dh, amount, ref, event
+
+
+def _event(kind, client, **values):
+    row = dict.fromkeys(_FIELDS)
+    row.update(kind=kind, client=client, **values)
+    return row
+
+
+_LONGS = {f.name for f in EVENT_SCHEMA.fields if isinstance(f.dataType, T.LongType)}
+
+
+def _frame(events: list[dict]) -> pd.DataFrame:
+    """Events as a frame; long columns stay exact (nullable Int64, never float)."""
+    cols = {}
+    for name in _FIELDS:
+        values = [e[name] for e in events]
+        cols[name] = pd.Series(values, dtype="Int64") if name in _LONGS else pd.Series(values, dtype=object)
+    return pd.DataFrame(cols)
+
+
+def make_processor(hold_micros: int = 0, ignore_client: int | None = None):
+    """The state function for ``applyInPandasWithState`` with the given hold.
+
+    Rows of ``ignore_client`` (end-of-input markers) are consumed without effect.
+    """
+
+    def process(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        client = int(key[0])
+        if client == ignore_client:
+            for _ in batches:
+                pass
+            return
+        if state.exists:
+            book = Book(json.loads(state.get[0]))
+        else:
+            book = Book()
+        was_locked = book.locked
+        rows = []
+        if not state.hasTimedOut:
+            for pdf in batches:
+                for seq, ts, kind, tx, posted, feed_id in zip(
+                    pdf["seq"].tolist(), pdf["ts"].tolist(), pdf["type"].tolist(), pdf["tx"].tolist(),
+                    pdf["posted"].tolist(), pdf["feed_id"].tolist(),
+                ):
+                    ts_us = None if ts is None or pd.isna(ts) else int(pd.Timestamp(ts).value // 1000)
+                    rows.append([seq, ts_us, kind, int(tx), None if posted is None else str(posted)])
+        if hold_micros:
+            for seq, ts_us, kind, tx, posted in rows:
+                w = kind == "withdraw"
+                key_ = [ts_us + hold_micros if w else ts_us, 0 if w else 1, seq]
+                book.pending.append([key_, seq, ts_us, kind, tx, posted])
+            watermark_us = state.getCurrentWatermarkMs() * 1000
+            book.pending.sort(key=lambda p: p[0])
+            ready = [p for p in book.pending if p[0][0] < watermark_us]
+            book.pending = [p for p in book.pending if p[0][0] >= watermark_us]
+        else:
+            rows.sort(key=lambda r: r[0])
+            ready = [[[0, 0, r[0]], *r] for r in rows]
+        out = []
+        for key_, seq, ts_us, kind, tx, posted in ready:
+            if book.last_key is not None and tuple(key_) < book.last_key:
+                book.late += 1
+            book.last_key = tuple(key_)
+            amount_in = None if posted is None else Decimal(posted)
+            outcome, da, dh, amount, ref, dispute = book.apply(kind, tx, amount_in, seq)
+            ts = None if ts_us is None else pd.Timestamp(ts_us * 1000)
+            out.append(
+                _event("row", client, seq=seq, tx=tx, ts=ts, type=kind, outcome=outcome,
+                       d_available=da.quantize(_Q), d_held=dh.quantize(_Q),
+                       available=book.available.quantize(_Q), held=book.held.quantize(_Q),
+                       locked=book.locked, amount=None if amount is None else amount.quantize(_Q),
+                       ref_seq=ref)
+            )
+            if book.locked and not was_locked:
+                was_locked = True
+                out.append(_event("lock", client, seq=seq, tx=tx, ts=ts))
+            if dispute is not None:
+                is_open, d, opened_seq = dispute
+                out.append(_event("dispute", client, seq=opened_seq, tx=tx, amount=d.quantize(_Q), open=is_open))
+        if book.opened:
+            out.append(
+                _event("account", client, available=book.available.quantize(_Q), held=book.held.quantize(_Q),
+                       locked=book.locked, late=book.late)
+            )
+        state.update((book.dump(),))
+        if hold_micros and book.pending:
+            earliest_ms = min(p[0][0] for p in book.pending) // 1000 + 1
+            state.setTimeoutTimestamp(max(earliest_ms, state.getCurrentWatermarkMs() + 1))
+        if out:
+            yield _frame(out)
+
+    return process
