@@ -17,9 +17,17 @@ from pyspark.sql import functions as F
 KINDS = ("deposit", "withdraw", "dispute", "resolve", "chargeback")
 CONTROL_KINDS = ("dispute", "resolve", "chargeback")
 
-# Strips leading and trailing Unicode white space (spaces, tabs, no-break and
-# ideographic spaces); Spark's own trim only removes ASCII spaces.
-_UNICODE_TRIM = r"(?U)^\s+|\s+$"
+# The characters of Unicode's White_Space property, the set trimmed from both
+# ends of type and amount text (Spark's plain trim only removes spaces):
+# tab, line feed, vertical tab, form feed, carriage return, space, next line,
+# no-break space, ogham space mark, en quad through hair space (U+2000-U+200A),
+# line separator, paragraph separator, narrow no-break space, medium
+# mathematical space and ideographic space.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 # A plain signed decimal with ASCII digits: 12, 12., .5, -3.25, +7.
 _PLAIN_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 
@@ -29,7 +37,7 @@ PRECISE = "decimal(38,10)"
 
 def unicode_trim(col: Column) -> Column:
     """Trim Unicode white space from both ends of a string column."""
-    return F.regexp_replace(col, _UNICODE_TRIM, "")
+    return F.btrim(col, F.lit(WHITE_SPACE))
 
 
 def amount_is_valid(amount: Column) -> Column:
@@ -44,10 +52,12 @@ def _parts(amount: Column) -> tuple[Column, Column, Column]:
     where ``amount_is_valid`` holds.
     """
     t = F.coalesce(unicode_trim(amount), F.lit("0"))
+    signed = t.startswith("-") | t.startswith("+")
     sign = F.when(t.startswith("-"), F.lit("-")).otherwise(F.lit(""))
-    int_digits = F.regexp_extract(t, r"^[+-]?([0-9]*)", 1)
+    body = F.when(signed, F.substring(t, 2, 1 << 30)).otherwise(t)
+    int_digits = F.substring_index(body, ".", 1)
     int_digits = F.when(int_digits == "", F.lit("0")).otherwise(int_digits)
-    frac_digits = F.regexp_extract(t, r"\.([0-9]*)$", 1)
+    frac_digits = F.when(body.contains("."), F.substring_index(body, ".", -1)).otherwise(F.lit(""))
     return sign, int_digits, frac_digits
 
 
@@ -86,6 +96,41 @@ def round_half_even_amount(amount: Column) -> Column:
     return F.when(sign == "-", -magnitude).otherwise(magnitude).cast(MONEY)
 
 
+def with_amount_parts(df, amount: str = "amount"):
+    """Add ``_sign``, ``_int`` and ``_frac`` (the pieces of the trimmed amount text).
+
+    Done in separate projections so the trimmed text and its pieces are computed
+    once per row and shared by every expression that posts the amount.
+    """
+    df = df.withColumn("_t", F.coalesce(unicode_trim(F.col(amount)), F.lit("0")))
+    t = F.col("_t")
+    signed = t.startswith("-") | t.startswith("+")
+    df = df.withColumn("_sign", F.when(t.startswith("-"), F.lit("-")).otherwise(F.lit(""))).withColumn(
+        "_body", F.when(signed, F.substring(t, 2, 1 << 30)).otherwise(t)
+    )
+    body = F.col("_body")
+    int_digits = F.substring_index(body, ".", 1)
+    df = df.withColumn("_int", F.when(int_digits == "", F.lit("0")).otherwise(int_digits)).withColumn(
+        "_frac", F.when(body.contains("."), F.substring_index(body, ".", -1)).otherwise(F.lit(""))
+    )
+    return df.drop("_t", "_body")
+
+
+def posted_from_parts(kind: Column) -> Column:
+    """The booked amount from ``with_amount_parts``: deposits cut, withdrawals half-even.
+
+    Both use every digit written: the first five fractional digits are kept and
+    any non-zero digit after them is folded into a sixth "sticky" digit, which
+    decides ties without a second rounding.
+    """
+    sign, int_digits, frac = F.col("_sign"), F.col("_int"), F.col("_frac")
+    cut = F.concat(sign, int_digits, F.lit("."), F.rpad(F.substring(frac, 1, 4), 4, "0")).try_cast(MONEY)
+    sticky = F.when(F.substring(frac, 6, 1 << 30).rlike("[1-9]"), F.lit("1")).otherwise(F.lit("0"))
+    six = F.concat(sign, int_digits, F.lit("."), F.rpad(F.substring(frac, 1, 5), 5, "0"), sticky)
+    rounded = F.bround(six.try_cast("decimal(38,6)"), 4).cast(MONEY)
+    return F.when(kind == "deposit", cut).when(kind == "withdraw", rounded).cast(MONEY)
+
+
 def normalise_type(type_col: Column, type_aliases: dict[str, str] | None = None) -> Column:
     """Trimmed type text, with optional exact-match aliases applied (e.g. withdrawal)."""
     t = unicode_trim(type_col)

@@ -11,13 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions.text import (
-    MONEY,
     amount_is_valid,
     normalise_type,
     parse_amount,
-    round_half_even_amount,
-    truncate_amount,
+    posted_from_parts,
     type_is_valid,
+    with_amount_parts,
 )
 
 # Accepted spelling variants that a caller may opt into.
@@ -67,12 +66,8 @@ def ledger_rows(
     withdrawals rounded half to even; null for the control kinds, whose own
     amount the ledger ignores. Columns named in ``keep`` are passed through.
     """
-    df = annotate(raw, type_aliases).filter(F.col("reason").isNull())
-    posted = (
-        F.when(F.col("kind") == "deposit", truncate_amount(F.col("amount")))
-        .when(F.col("kind") == "withdraw", round_half_even_amount(F.col("amount")))
-        .cast(MONEY)
-    )
+    df = with_amount_parts(annotate(raw, type_aliases).filter(F.col("reason").isNull()))
+    posted = posted_from_parts(F.col("kind"))
     return df.select(
         "seq",
         "ts",

@@ -37,6 +37,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -150,6 +151,12 @@ class Ledger:
     # -- step 3: outcomes of everything but the funds check ----------------------
     @cached_property
     def _decided(self) -> DataFrame:
+        """Every row with the outcome decided so far (withdrawals wait for the scan).
+
+        The journal, the scan input and the per-client reports all read this
+        frame, so it is persisted (memory, spilling to disk) instead of being
+        recomputed per branch; a lost block is rebuilt from lineage.
+        """
         r = self._by_id.join(self.client_state, self.book, "left")
         t = F.col("type")
         ok = F.col("ok")
@@ -209,7 +216,7 @@ class Ledger:
             F.lit(None).cast(MONEY).alias("avail_before"),
             F.lit(None).cast(MONEY).alias("avail_after"),
             "repeated",
-        )
+        ).persist(StorageLevel.MEMORY_AND_DISK)
 
     # -- step 4: withdrawals -----------------------------------------------------
     @cached_property
@@ -293,3 +300,8 @@ class Ledger:
     def accounts(self) -> DataFrame:
         """One row per opened account: ``client, available, held, total, locked``."""
         return self.accounts_by_book.drop("sub")
+
+    def release(self) -> None:
+        """Drop the persisted intermediate once the results are written."""
+        if "_decided" in self.__dict__:
+            self._decided.unpersist()
