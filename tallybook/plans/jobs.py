@@ -282,3 +282,18 @@ def settle_feed_csv(spark: SparkSession, folder: str) -> DataFrame:
 def write_accounts_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The report lines of the settled accounts (see ``csv_feed.write_accounts_csv``)."""
     return csv_feed.account_lines(account_balances(spark, folder))
+
+
+def incremental_daily_settlement(spark: SparkSession, folder: str, state_root: str | None = None) -> DataFrame:
+    """Settle the feed in daily runs carrying state forward (see ``plans.incremental``).
+
+    ``state_root`` holds the versioned state; by default a new folder under the
+    session's ``spark.checkpoint.dir``.
+    """
+    import uuid
+
+    from tallybook.plans.incremental import settle_daily
+    from tallybook.session import checkpoint_dir
+
+    root = state_root or f"{checkpoint_dir(spark).rstrip('/')}/daily-settlement-{uuid.uuid4().hex}"
+    return settle_daily(spark, read_feed(spark, folder), root)
