@@ -297,3 +297,68 @@ def incremental_daily_settlement(spark: SparkSession, folder: str, state_root: s
 
     root = state_root or f"{checkpoint_dir(spark).rstrip('/')}/daily-settlement-{uuid.uuid4().hex}"
     return settle_daily(spark, read_feed(spark, folder), root)
+
+
+# -- jobs that persist their result ------------------------------------------------------
+
+
+def write_rejected_rows(spark: SparkSession, folder: str, out: str) -> None:
+    """Write the quarantine table of skipped feed rows."""
+    from tallybook.sources.sinks import write_table
+
+    write_table(rejected_rows(spark, folder), out)
+
+
+def write_transaction_outcomes(spark: SparkSession, folder: str, out: str) -> None:
+    """Write the journal: every feed row's outcome and its effect on the book."""
+    from tallybook.sources.sinks import write_table
+
+    write_table(transaction_outcomes(spark, folder), out)
+
+
+def write_daily_balance_snapshots(spark: SparkSession, folder: str, out: str) -> None:
+    """Write the end-of-day snapshots partitioned by day."""
+    from tallybook.sources.sinks import write_table
+
+    write_table(daily_balance_snapshots(spark, folder), out, partition_by=["day"])
+
+
+def write_upserted_account_book(spark: SparkSession, folder: str, book_root: str) -> str:
+    """Merge fresh balances into the account table at ``book_root`` and commit it atomically.
+
+    The table's committed version is read (or the stored ``account_book`` the
+    first time), merged, written as a new version and only then made current.
+    """
+    from tallybook.plans.book import merge_account_book
+    from tallybook.sources.sinks import read_versioned, write_versioned
+
+    book = read_versioned(spark, book_root)
+    if book is None:
+        book = read_table(spark, folder, "account_book")
+    merged = merge_account_book(book, account_balances(spark, folder), as_of=F.current_timestamp())
+    return write_versioned(merged, book_root)
+
+
+def settle_delivered_files(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """The command-line job over every delivered file: check, settle alone, write.
+
+    Writes one accounts CSV per accepted file under ``out`` and returns the
+    rejected files with their reason; the run goes on past rejected files.
+    """
+    lines = _lines(spark, folder)
+    csv_feed.write_settled_files(csv_feed.settle_feed_csv(lines), out)
+    return csv_feed.rejected_files(lines)
+
+
+def ingest_delivered_files(spark: SparkSession, folder: str, narrow: bool = True) -> DataFrame:
+    """Scan delivered files, failing with the key report when any key is invalid."""
+    lines = _lines(spark, folder)
+    csv_feed.assert_keys(lines, narrow=narrow)
+    return csv_feed.scan_transactions_csv(lines)
+
+
+def checked_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Account balances, failing the run if any ledger invariant is broken."""
+    ledger = feed_ledger(spark, folder)
+    reports.assert_ledger_invariants(reports.ledger_invariant_violations(ledger))
+    return ledger.accounts

@@ -332,28 +332,61 @@ def point_in_time_rows(raw: DataFrame, cutoff: dt.datetime) -> DataFrame:
     return raw.filter(F.col("ts") < F.lit(cutoff))
 
 
-def daily_snapshot_rows(raw: DataFrame) -> DataFrame:
-    """Valid rows replicated once per later snapshot day of the same client.
+def _snapshot_days(rows: DataFrame) -> DataFrame:
+    """Per client and active UTC day D: ``last_seq`` of rows stamped up to D and ``prefix``.
 
-    The snapshot of day D replays, in arrival order, every row stamped before
-    the end of D. Late rows make each day's replay differ from a prefix of the
-    next, so each (client, day) is an independent book keyed by ``snap_day``.
-    Only days on which the client has a valid row get a snapshot.
+    ``prefix`` is true when every row stamped up to D arrived before every row
+    stamped later, so the replay of day D is a prefix of the arrival order.
+    """
+    per_day = rows.groupBy("client", _day().alias("day")).agg(
+        F.max("seq").alias("dmax"), F.min("seq").alias("dmin")
+    )
+    # At most one row per client and day: small windows even for the largest client.
+    upto = Window.partitionBy("client").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    after = Window.partitionBy("client").orderBy("day").rowsBetween(1, Window.unboundedFollowing)
+    d = per_day.select(
+        "client", "day",
+        F.max("dmax").over(upto).alias("last_seq"),
+        F.min("dmin").over(after).alias("next_min"),
+    )
+    return d.withColumn("prefix", F.col("next_min").isNull() | (F.col("next_min") > F.col("last_seq")))
+
+
+def daily_snapshot_rows(rows: DataFrame, days: DataFrame) -> DataFrame:
+    """Valid rows replicated once per snapshot day that needs its own replay.
+
+    Each such (client, day) is an independent book keyed by ``snap_day``.
     """
-    rows = ledger_rows(raw).withColumn("row_day", _day())
-    days = rows.select("client", F.col("row_day").alias("snap_day")).distinct()
-    expanded = rows.join(days, "client").filter(F.col("row_day") <= F.col("snap_day"))
-    return expanded.withColumn("snap_day", F.unix_date(F.col("snap_day")).cast("bigint")).drop("row_day")
+    d = days.select("client", F.col("day").alias("snap"))
+    expanded = rows.withColumn("row_day", _day()).join(d, "client").filter(F.col("row_day") <= F.col("snap"))
+    return expanded.withColumn("snap_day", F.unix_date(F.col("snap")).cast("bigint")).drop("row_day", "snap")
+
 
+def daily_balance_snapshots(raw: DataFrame, rows_per_bucket: int | None = None) -> DataFrame:
+    """End-of-day books for every client and UTC day with activity.
 
-def daily_balance_snapshots(raw: DataFrame) -> DataFrame:
-    ledger = Ledger(daily_snapshot_rows(raw), hold=0, sub="snap_day")
-    acc = ledger.accounts_by_book
-    return acc.select(
+    The snapshot of day D replays, in arrival order, every row stamped before
+    the end of D. Where that set is a prefix of the arrival order (no row stamped
+    later arrived earlier), the snapshot is the running balance after its last
+    row in the full replay. Only days disturbed by late rows are replayed on
+    their own.
+    """
+    rows = ledger_rows(raw)
+    days = _snapshot_days(rows)
+    full = Ledger(rows, hold=0)
+    rb = running_balances(full, rows_per_bucket).select(
+        "client", F.col("seq").alias("last_seq"), "available", "held", "total", "locked"
+    )
+    from_prefix = days.filter(F.col("prefix")).join(rb, ["client", "last_seq"]).select(
+        "client", "day", "available", "held", "total", "locked"
+    )
+    disturbed = days.filter(~F.col("prefix"))
+    replayed = Ledger(daily_snapshot_rows(rows, disturbed), hold=0, sub="snap_day").accounts_by_book.select(
         "client",
         F.date_from_unix_date(F.col("sub").cast("int")).alias("day"),
         "available", "held", "total", "locked",
     )
+    return from_prefix.unionByName(replayed)
 
 
 # -- feed statistics -------------------------------------------------------------
