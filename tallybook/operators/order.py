@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOLD_END = "end"
@@ -63,9 +63,22 @@ def with_order(rows: DataFrame, hold=0) -> DataFrame:
     return rows.withColumn("ok", order_key(hold))
 
 
-def hold_withdrawals(rows: DataFrame, hold=ONE_DAY) -> DataFrame:
-    """Number each client's valid rows 1..n in the order they apply under ``hold``."""
-    w = Window.partitionBy("client").orderBy("ok")
-    return with_order(rows, hold).select(
-        "seq", "client", F.row_number().over(w).cast("bigint").alias("pos")
+def hold_withdrawals(rows: DataFrame, hold=ONE_DAY, rows_per_bucket: int | None = None) -> DataFrame:
+    """Number each client's valid rows 1..n in the order they apply under ``hold``.
+
+    The numbering is a running count in two levels (per bucket of the order's
+    leading key, then a prefix over buckets), so a very active client is spread
+    over many tasks instead of one window.
+    """
+    from tallybook.operators.prefix import running_totals, seq_buckets
+
+    o = with_order(rows, hold).select(
+        "seq", "client", F.col("ok.k1").alias("k1"), F.col("ok.k2").alias("k2"), F.lit(1).cast("bigint").alias("one")
     )
+    lead = "k1" if hold_micros(hold) else "seq"
+    kwargs = {} if rows_per_bucket is None else {"rows_per_bucket": rows_per_bucket}
+    bucket = seq_buckets(o, lead, **kwargs)
+    if hold_micros(hold) is None:
+        bucket = F.col("k1") * F.lit(1 << 32) + bucket
+    r = running_totals(o, ["client"], ["k1", "k2", "seq"], bucket, sums=["one"])
+    return r.select("seq", "client", F.col("run_one").alias("pos"))
