@@ -18,7 +18,8 @@ BROADCAST_ROWS = 1_000_000
 
 def words(text: Column) -> Column:
     """The words of a text in order; a null text has none."""
-    return F.filter(F.split(F.coalesce(text, F.lit("")), WHITE_SPACE), lambda w: w != "")
+    trimmed = F.btrim(F.coalesce(text, F.lit("")), F.lit(" \t\n\x0b\f\r"))
+    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, WHITE_SPACE))
 
 
 def shared_folder(spark: SparkSession) -> str:

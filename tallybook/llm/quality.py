@@ -22,6 +22,8 @@ MAX_FALSE_REJECTION = 0.02
 ERROR_LEVEL = 0.05
 # Terms of the binomial tail that are summed; a geometric bound covers the rest.
 TAIL_TERMS = 2000
+# The lower bits of a hash that make room for a word's place in its text (67 million words).
+PLACE = (1 << 26) - 1
 
 RULES = {
     "symbol_share": "n_symbols / greatest(1, word_chars)",
@@ -31,47 +33,47 @@ RULES = {
 }
 
 
-def repeated_words(w: Column, window: int = 3) -> Column:
-    """How many words of an array lie in a window of words that occurs twice or more.
+def text_signals(docs: DataFrame, window: int = 3) -> DataFrame:
+    """Counts over each whole text, beside ``doc_id`` and ``lang``; a null text has none.
 
-    Windows are compared by a 64-bit hash.
+    ``n_repeat_words`` counts the words that lie in a window of three words found
+    twice or more in the text. Windows are compared by 64-bit hashes.
     """
-    n = F.size(w) - (window - 1)
-    shifted = [F.slice(w, k + 1, F.greatest(n, F.lit(0))) for k in range(window)]
-    hashes = F.transform(F.arrays_zip(*[s.alias(f"w{k}") for k, s in enumerate(shifted)]),
-                         lambda z: F.xxhash64(*[z[f"w{k}"] for k in range(window)]))
-
-    def covered(h: Column) -> Column:
-        # Sorted by hash, equal windows are neighbours; then their places are put in order.
-        placed = F.sort_array(F.transform(h, lambda x, i: F.struct(x.alias("h"), i.alias("i"))))
-        start = F.struct(F.lit(None).cast("long").alias("h"), F.lit(-1).alias("i"))
-        pairs = F.arrays_zip(placed.alias("a"), F.concat(F.array(start), placed).alias("before"),
-                             F.concat(F.slice(placed, 2, F.greatest(F.size(placed) - 1, F.lit(0))), F.array(start)).alias("after"))
-        again = F.filter(pairs, lambda p: (p["a"]["h"] == p["before"]["h"]) | (p["a"]["h"] == p["after"]["h"]))
-        places = F.sort_array(F.transform(again, lambda p: p["a"]["i"]))
-        total = F.aggregate(places, F.struct(F.lit(0).alias("n"), F.lit(-window).alias("last")), lambda s, i: F.struct(
-            (s["n"] + F.least(F.lit(window), i - s["last"])).alias("n"), i.alias("last")))
-        return total["n"]
-
-    one = F.array(hashes)  # names the hashes, so that they are computed once
-    return F.when(n < 2, 0).otherwise(F.transform(one, lambda h: F.when(
-        F.size(F.array_distinct(h)) == F.size(h), 0).otherwise(covered(h)))[0]).cast("long")
-
-
-def text_signals(docs: DataFrame) -> DataFrame:
-    """Counts over each whole text, beside ``doc_id`` and ``lang``; a null text has none."""
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    split = docs.select("doc_id", "lang", text.alias("text"), words(text).alias("w"), lines.alias("lines"))
-    return split.select(
+    marks = F.regexp_replace(text, r"[^#*$%&|<>\p{Lu}]+", "")
+    base = docs.select("doc_id", "lang", words(text).alias("w"), lines.alias("lines"), marks.alias("marks"))
+    counted = base.select(
         "doc_id", "lang",
         F.size("w").cast("long").alias("n_words"),
         F.length(F.array_join("w", "")).cast("long").alias("word_chars"),
-        F.length(F.regexp_replace("text", r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
+        F.length(F.regexp_replace("marks", r"\p{Lu}+", "")).cast("long").alias("n_symbols"),
+        F.length("marks").cast("long").alias("n_marks"),
+        F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        repeated_words(F.col("w")).alias("n_repeat_words"),
-        F.length(F.regexp_replace("text", r"[^\p{Lu}]+", "")).cast("long").alias("n_upper"),
-        F.size("lines").cast("long").alias("n_lines"))
+        F.transform("w", lambda x: F.xxhash64(x)).alias("g"))
+    windows = counted.withColumn("h", F.transform(
+        F.slice("g", 1, F.greatest(F.size("g") - (window - 1), F.lit(0))),
+        lambda x, i: F.xxhash64(x, *[F.get("g", i + k) for k in range(1, window)]))).drop("g")
+    # Where a window repeats, the upper bits of the hashes are sorted with the places
+    # in the lower bits: equal windows become neighbours.
+    sorted_ = windows.withColumn("q", F.when(F.size(F.array_distinct("h")) < F.size("h"), F.sort_array(
+        F.transform("h", lambda x, i: x.bitwiseAND(F.lit(~PLACE)).bitwiseOR(i.cast("long"))))))
+
+    def neighbours(array: str, value) -> Column:
+        return F.filter(array, lambda v, i: F.coalesce(value(v) == value(F.get(array, i - 1)), F.lit(False))
+                        | F.coalesce(value(v) == value(F.get(array, i + 1)), F.lit(False)))
+
+    # The few candidates are then compared by their whole hashes.
+    near = sorted_.withColumn("near", neighbours("q", lambda v: F.shiftright(v, PLACE.bit_length())))
+    again = neighbours("near", lambda v: F.get("h", v.bitwiseAND(F.lit(PLACE)).cast("int")))
+    places = F.sort_array(F.transform(again, lambda v: v.bitwiseAND(F.lit(PLACE))))
+    none = F.struct(F.lit(0).cast("long").alias("n"), F.lit(-window).cast("long").alias("last"))
+    covered = F.aggregate(places, none, lambda s, i: F.struct(
+        (s["n"] + F.least(F.lit(window), i - s["last"])).alias("n"), i.alias("last")), lambda s: s["n"])
+    return near.select("doc_id", "lang", "n_words", "word_chars", "n_symbols", "n_dup_lines",
+                          F.coalesce(covered, F.lit(0)).alias("n_repeat_words"),
+                          (F.col("n_marks") - F.col("n_symbols")).alias("n_upper"), "n_lines")
 
 
 def log_factorial(n: Column) -> Column:
