@@ -27,12 +27,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     """Keep the document with the smallest id of each group of near duplicates."""
     groups = near_duplicates(docs)
     others = stored(groups.where("doc_id <> component_id").select("doc_id").distinct(), "duplicates")
-    return docs.join(sized(others), "doc_id", "left_anti").dropDuplicates(["doc_id"]).select(docs.columns)
+    return docs.join(sized(others), "doc_id", "left_anti").select(docs.columns)
 
 
 def redact(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replace personal data in the texts by its kind."""
-    return redact_personal_data(docs)
+    """Replace personal data in the texts by its kind and count their characters anew."""
+    redacted = redact_personal_data(docs)
+    return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else redacted
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
