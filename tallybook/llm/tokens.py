@@ -62,24 +62,23 @@ def _encoder(definition: str) -> Callable[[bytes], bytes]:
     marks = {mark: slow(mark.decode()) for mark in (b".", b",")} | {b"": b""}
 
     def fast(word: str) -> bytes:
-        return np.array([t.id for t in model.tokenize(word.lower().translate(table))], "<u4").tobytes()
+        return b"".join([t.id.to_bytes(4, "little") for t in model.tokenize(word.lower().translate(table))])
 
-    probes = ["Straße", "l'Été", "THE", "año", "unbelievably"]
-    plain = all(slow(w + ".") == fast(w) + marks[b"."] for w in probes if "'" not in w)
-    memo: dict[bytes, bytes] = {}
+    plain = all(slow(w + ".") == fast(w) + marks[b"."] for w in ("Straße", "ÉTÉ", "THE", "año", "unbelievably"))
+
+    class Memo(dict):
+        def __missing__(self, word: bytes) -> bytes:
+            simple = PLAIN_WORD(word) if plain else None
+            ids = self[word] = fast(simple[1].decode()) + marks[simple[2]] if simple else slow(word.decode())
+            return ids
+
+    memo = Memo()
 
     def encode(text: bytes) -> bytes:
-        words = text.split()
-        try:
-            return b"".join(map(memo.__getitem__, words))
-        except KeyError:
-            pass
         if len(memo) > MEMO_WORDS:
             memo.clear()
-        for word in set(words).difference(memo):
-            simple = PLAIN_WORD(word) if plain else None
-            memo[word] = fast(simple[1].decode()) + marks[simple[2]] if simple else slow(word.decode())
-        return b"".join(map(memo.__getitem__, words))
+        # Case is dropped first where the tokenizer drops it; special tokens only count as written.
+        return b"".join(map(memo.__getitem__, (text.lower() if plain and b"<|" not in text else text).split()))
 
     return encode
 
