@@ -28,8 +28,9 @@ WHITE_SPACE = (
     + "".join(chr(c) for c in range(0x2000, 0x200B))
     + "\u2028\u2029\u202f\u205f\u3000"
 )
-# A plain signed decimal with ASCII digits: 12, 12., .5, -3.25, +7.
-_PLAIN_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+# A plain signed decimal with ASCII digits: 12, 12., .5, -3.25, +7. More than 34
+# integer digits exceed the money type; such a row is quarantined.
+_PLAIN_DECIMAL = r"^[+-]?(0*[0-9]{1,34}(\.[0-9]*)?|\.[0-9]+)$"
 
 MONEY = "decimal(38,4)"
 PRECISE = "decimal(38,10)"
@@ -119,15 +120,17 @@ def with_amount_parts(df, amount: str = "amount"):
 def posted_from_parts(kind: Column) -> Column:
     """The booked amount from ``with_amount_parts``: deposits cut, withdrawals half-even.
 
-    Both use every digit written: the first five fractional digits are kept and
-    any non-zero digit after them is folded into a sixth "sticky" digit, which
-    decides ties without a second rounding.
+    Both use every digit written. The amount is cut at 4 places; a withdrawal then
+    gains one unit of the last place if the digits left out are above a half, or
+    exactly a half after an odd digit.
     """
     sign, int_digits, frac = F.col("_sign"), F.col("_int"), F.col("_frac")
     cut = F.concat(sign, int_digits, F.lit("."), F.rpad(F.substring(frac, 1, 4), 4, "0")).try_cast(MONEY)
-    sticky = F.when(F.substring(frac, 6, 1 << 30).rlike("[1-9]"), F.lit("1")).otherwise(F.lit("0"))
-    six = F.concat(sign, int_digits, F.lit("."), F.rpad(F.substring(frac, 1, 5), 5, "0"), sticky)
-    rounded = F.bround(six.try_cast("decimal(38,6)"), 4).cast(MONEY)
+    odd = F.substring(F.rpad(F.substring(frac, 1, 4), 4, "0"), 4, 1).isin("1", "3", "5", "7", "9")
+    fifth = F.substring(frac, 5, 1)
+    up = (fifth > "5") | ((fifth == "5") & (odd | F.substring(frac, 6, 1 << 30).rlike("[1-9]")))
+    unit = F.when(sign == "-", F.lit("-0.0001")).otherwise(F.lit("0.0001")).cast(MONEY)
+    rounded = F.when(up, cut + unit).otherwise(cut)
     return F.when(kind == "deposit", cut).when(kind == "withdraw", rounded).cast(MONEY)
 
 

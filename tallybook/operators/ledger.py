@@ -37,7 +37,6 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -153,9 +152,9 @@ class Ledger:
     def _decided(self) -> DataFrame:
         """Every row with the outcome decided so far (withdrawals wait for the scan).
 
-        The journal, the scan input and the per-client reports all read this
-        frame, so it is persisted (memory, spilling to disk) instead of being
-        recomputed per branch; a lost block is rebuilt from lineage.
+        Nothing is persisted here: Spark would go on using the persisted rows after
+        new feed files have landed. The branches that read this frame share its
+        shuffles within a query.
         """
         r = self._by_id.join(self.client_state, self.book, "left")
         t = F.col("type")
@@ -216,7 +215,7 @@ class Ledger:
             F.lit(None).cast(MONEY).alias("avail_before"),
             F.lit(None).cast(MONEY).alias("avail_after"),
             "repeated",
-        ).persist(StorageLevel.MEMORY_AND_DISK)
+        )
 
     # -- step 4: withdrawals -----------------------------------------------------
     @cached_property
@@ -226,20 +225,13 @@ class Ledger:
         scanned = (F.col("type") == "withdraw") & (
             F.col("outcome").isNull() | (F.col("outcome") == "locked")
         )
-        events = d.filter(scanned).select(
-            "client", "sub", "ok", "seq", "tx", "ts", "feed_id",
-            F.lit(True).alias("is_withdrawal"),
-            F.col("posted").alias("delta"),
-            "repeated",
-            F.col("outcome").alias("preset"),
-        ).unionByName(
-            d.filter(F.col("d_available") != 0).select(
-                "client", "sub", "ok", "seq", "tx", "ts", "feed_id",
-                F.lit(False).alias("is_withdrawal"),
-                F.col("d_available").alias("delta"),
-                F.lit(False).alias("repeated"),
-                F.lit(None).cast("string").alias("preset"),
-            )
+        events = d.withColumn("is_withdrawal", scanned).filter(
+            F.col("is_withdrawal") | (F.col("d_available") != 0)
+        ).select(
+            "client", "sub", "ok", "seq", "tx", "ts", "feed_id", "is_withdrawal",
+            F.when(F.col("is_withdrawal"), F.col("posted")).otherwise(F.col("d_available")).alias("delta"),
+            (F.col("is_withdrawal") & F.col("repeated")).alias("repeated"),
+            F.when(F.col("is_withdrawal"), F.col("outcome")).alias("preset"),
         )
         return decide_withdrawals(events, self.scan_partitions)
 
@@ -301,7 +293,8 @@ class Ledger:
         """One row per opened account: ``client, available, held, total, locked``."""
         return self.accounts_by_book.drop("sub")
 
-    def release(self) -> None:
-        """Drop the persisted intermediate once the results are written."""
-        if "_decided" in self.__dict__:
-            self._decided.unpersist()
+    @cached_property
+    def after_opening(self) -> DataFrame:
+        """``seq, client, type`` of every row that found an account; needs no funds check."""
+        found = F.coalesce(F.col("outcome"), F.lit("")) != "no_account"
+        return self._decided.filter(found).select("seq", "client", "type")

@@ -19,7 +19,7 @@ The scan is kept small and streaming:
 from __future__ import annotations
 
 from collections.abc import Iterator
-from decimal import Decimal
+from decimal import Decimal, getcontext
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -53,6 +53,7 @@ _ZERO = Decimal(0)
 
 
 def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    getcontext().prec = 50  # the money type has 38 digits, more than the default of 28
     book = None
     avail = _ZERO
     accepted: dict[int, tuple[int, Decimal]] = {}
@@ -135,7 +136,10 @@ def decide_withdrawals(events: DataFrame, num_partitions: int | None = None) ->
         "preset",
     )
     keys = ["client", "sub"]
-    df = df.repartition(num_partitions, *keys) if num_partitions else df.repartition(*keys)
+    # By the plain keys, the optimizer could drop this shuffle in favour of an earlier
+    # join's and then split that one's partitions, and with them a client's rows.
+    together = F.xxhash64(*keys)
+    df = df.repartition(num_partitions, together) if num_partitions else df.repartition(together)
     df = df.sortWithinPartitions(*keys, "ok")
     df = df.select(
         "client",

@@ -22,8 +22,9 @@ from tallybook.operators.prefix import running_totals, seq_buckets
 ACCOUNT_COLUMNS = ["client", "available", "held", "total", "locked"]
 
 
-def _day(col: str = "ts"):
-    return F.to_date(F.col(col))
+def utc_day(col: str = "ts"):
+    """The UTC day of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(F.col(col)) / 86_400_000_000).cast("int"))
 
 
 # -- outcome tables ------------------------------------------------------------
@@ -99,7 +100,7 @@ def lock_accounts(ledger: Ledger) -> DataFrame:
 
 
 def drop_orphan_transactions(ledger: Ledger) -> DataFrame:
-    return ledger.journal.filter(F.col("outcome") != "no_account").select("seq", "client", "type")
+    return ledger.after_opening
 
 
 def dedup_deposits(ledger: Ledger) -> DataFrame:
@@ -338,7 +339,7 @@ def _snapshot_days(rows: DataFrame) -> DataFrame:
     ``prefix`` is true when every row stamped up to D arrived before every row
     stamped later, so the replay of day D is a prefix of the arrival order.
     """
-    per_day = rows.groupBy("client", _day().alias("day")).agg(
+    per_day = rows.groupBy("client", utc_day().alias("day")).agg(
         F.max("seq").alias("dmax"), F.min("seq").alias("dmin")
     )
     # At most one row per client and day: small windows even for the largest client.
@@ -358,7 +359,7 @@ def daily_snapshot_rows(rows: DataFrame, days: DataFrame) -> DataFrame:
     Each such (client, day) is an independent book keyed by ``snap_day``.
     """
     d = days.select("client", F.col("day").alias("snap"))
-    expanded = rows.withColumn("row_day", _day()).join(d, "client").filter(F.col("row_day") <= F.col("snap"))
+    expanded = rows.withColumn("row_day", utc_day()).join(d, "client").filter(F.col("row_day") <= F.col("snap"))
     return expanded.withColumn("snap_day", F.unix_date(F.col("snap")).cast("bigint")).drop("row_day", "snap")
 
 
@@ -398,7 +399,7 @@ def daily_flow_totals(outcomes: DataFrame) -> DataFrame:
     wd = applied & (F.col("type") == "withdraw")
     cb = applied & (F.col("type") == "chargeback")
     zero = F.lit(0).cast(MONEY)
-    return outcomes.groupBy(_day().alias("day")).agg(
+    return outcomes.groupBy(utc_day().alias("day")).agg(
         F.count(F.when(dep, F.lit(1))).alias("deposits"),
         F.coalesce(F.sum(F.when(dep, F.col("posted"))), zero).cast(MONEY).alias("deposited"),
         F.count(F.when(wd, F.lit(1))).alias("withdrawals"),
@@ -454,7 +455,7 @@ def feed_quality_report(raw: DataFrame, outcomes: DataFrame, rows_per_bucket: in
     def count_of(cond):
         return F.count(F.when(cond, F.lit(1)))
 
-    return o.groupBy("feed_id", _day().alias("day")).agg(
+    return o.groupBy("feed_id", utc_day().alias("day")).agg(
         F.count(F.lit(1)).alias("rows"),
         count_of(F.col("outcome") == "bad_amount").alias("bad_amount"),
         count_of(F.col("outcome") == "unknown_type").alias("unknown_type"),
@@ -466,7 +467,7 @@ def feed_quality_report(raw: DataFrame, outcomes: DataFrame, rows_per_bucket: in
 def approx_active_clients_daily(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Distinct active clients per UTC day by HyperLogLog++ (relative error ``rsd``)."""
     valid = annotate(raw).filter(F.col("reason").isNull())
-    return valid.groupBy(_day().alias("day")).agg(
+    return valid.groupBy(utc_day().alias("day")).agg(
         F.approx_count_distinct("client", rsd).cast("double").alias("clients")
     )
 

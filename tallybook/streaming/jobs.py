@@ -30,21 +30,21 @@ from tallybook.operators.order import hold_micros
 from tallybook.streaming.processor import EVENT_SCHEMA, STATE_SCHEMA, make_processor
 
 DEFAULT_LATENESS = dt.timedelta(days=7)
-# Rows of this reserved client only carry event time forward (see end_of_input_row).
-MARKER_CLIENT = -1
+# A row with this arrival number only carries event time forward (see end_of_input_row).
+MARKER_SEQ = (1 << 63) - 1
 
 
 def end_of_input_row(spark: SparkSession, schema, ts: dt.datetime | None = None) -> DataFrame:
     """A marker row that moves event time far ahead when a feed is closed.
 
-    It is a well-formed row of a reserved client, so no validation step can
-    remove it before the watermark sees it (the optimizer pushes such filters
-    below the watermark); the state processor settles nothing for that client.
-    Its time stamp lets the watermark pass every held withdrawal.
+    It is a well-formed row with a reserved arrival number, so no validation step
+    can remove it before the watermark sees it (the optimizer pushes such filters
+    below the watermark); the state processor skips it, whatever its client. Its
+    time stamp lets the watermark pass every held withdrawal.
     """
     ts = ts or dt.datetime(2200, 1, 1, tzinfo=dt.timezone.utc)
     values = {f.name: None for f in schema.fields}
-    values.update(seq=(1 << 63) - 1, ts=ts, type="resolve", client=MARKER_CLIENT, tx=0, feed_id=0)
+    values.update(seq=MARKER_SEQ, ts=ts, type="resolve", client=0, tx=0, feed_id=0)
     return spark.createDataFrame([tuple(values[f.name] for f in schema.fields)], schema)
 
 
@@ -112,7 +112,7 @@ def settle_stream(raw: DataFrame, hold=0, lateness: dt.timedelta = DEFAULT_LATEN
     rows = ledger_rows(raw)
     timeout = GroupStateTimeout.EventTimeTimeout if micros else GroupStateTimeout.NoTimeout
     return rows.groupBy("client").applyInPandasWithState(
-        make_processor(micros, ignore_client=MARKER_CLIENT), EVENT_SCHEMA, STATE_SCHEMA, "update", timeout
+        make_processor(micros, marker_seq=MARKER_SEQ), EVENT_SCHEMA, STATE_SCHEMA, "update", timeout
     )
 
 

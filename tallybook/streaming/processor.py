@@ -26,7 +26,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
-from decimal import Decimal
+from decimal import Decimal, getcontext
 
 import pandas as pd
 from pyspark.sql import types as T
@@ -74,6 +74,7 @@ class Book:
         self.pending = d.get("p", [])
         self.last_key = tuple(d["k"]) if d.get("k") else None
         self.late = d.get("n", 0)
+        self.changes = d.get("c", 0)
 
     def dump(self) -> str:
         return json.dumps(
@@ -88,6 +89,7 @@ class Book:
                 "p": self.pending,
                 "k": list(self.last_key) if self.last_key else None,
                 "n": self.late,
+                "c": self.changes,
             }
         )
 
@@ -167,18 +169,15 @@ def _frame(events: list[dict]) -> pd.DataFrame:
     return pd.DataFrame(cols)
 
 
-def make_processor(hold_micros: int = 0, ignore_client: int | None = None):
+def make_processor(hold_micros: int = 0, marker_seq: int | None = None):
     """The state function for ``applyInPandasWithState`` with the given hold.
 
-    Rows of ``ignore_client`` (end-of-input markers) are consumed without effect.
+    Rows with ``marker_seq`` (end-of-input markers) are consumed without effect.
     """
 
     def process(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        getcontext().prec = 50  # the money type has 38 digits, more than the default of 28
         client = int(key[0])
-        if client == ignore_client:
-            for _ in batches:
-                pass
-            return
         if state.exists:
             book = Book(json.loads(state.get[0]))
         else:
@@ -191,6 +190,8 @@ def make_processor(hold_micros: int = 0, ignore_client: int | None = None):
                     pdf["seq"].tolist(), pdf["ts"].tolist(), pdf["type"].tolist(), pdf["tx"].tolist(),
                     pdf["posted"].tolist(), pdf["feed_id"].tolist(),
                 ):
+                    if seq == marker_seq:
+                        continue
                     ts_us = None if ts is None or pd.isna(ts) else int(pd.Timestamp(ts).value // 1000)
                     rows.append([seq, ts_us, kind, int(tx), None if posted is None else str(posted)])
         if hold_micros:
@@ -225,7 +226,10 @@ def make_processor(hold_micros: int = 0, ignore_client: int | None = None):
                 out.append(_event("lock", client, seq=seq, tx=tx, ts=ts))
             if dispute is not None:
                 is_open, d, opened_seq = dispute
-                out.append(_event("dispute", client, seq=opened_seq, tx=tx, amount=d.quantize(_Q), open=is_open))
+                # The changes are numbered, so that the last one of a batch is known.
+                book.changes += 1
+                out.append(_event("dispute", client, seq=opened_seq, tx=tx, amount=d.quantize(_Q), open=is_open,
+                                  ref_seq=book.changes))
         if book.opened:
             out.append(
                 _event("account", client, available=book.available.quantize(_Q), held=book.held.quantize(_Q),
