@@ -26,9 +26,11 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tallybook.functions.text import MONEY
 from tallybook.operators.classify import annotate, ledger_rows, parse_amount
+from tallybook.operators.ledger import Ledger
 from tallybook.operators.order import hold_micros
 from tallybook.streaming.processor import EVENT_SCHEMA, STATE_SCHEMA, make_processor
 
+# How long rows wait for earlier ones. Rows that come later still count (see accounts_view).
 DEFAULT_LATENESS = dt.timedelta(days=7)
 # A row with this arrival number only carries event time forward (see end_of_input_row).
 MARKER_SEQ = (1 << 63) - 1
@@ -68,9 +70,13 @@ def _batch_writer(tables: dict[str, callable], root: str):
 
 
 def _start(df: DataFrame, writer, checkpoint: str, available_now: bool, name: str,
-           mode: str = "append") -> StreamingQuery:
+           mode: str = "append", one_batch: bool = False) -> StreamingQuery:
     w = df.writeStream.outputMode(mode).foreachBatch(writer).option("checkpointLocation", checkpoint).queryName(name)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
+    if available_now:
+        # Timers ask for another batch for as long as withdrawals wait; one batch a start ends that.
+        w = w.trigger(once=True) if one_batch else w.trigger(availableNow=True)
+    else:
+        w = w.trigger(processingTime="10 seconds")
     return w.start()
 
 
@@ -108,12 +114,14 @@ def settle_stream(raw: DataFrame, hold=0, lateness: dt.timedelta = DEFAULT_LATEN
     if micros is None:
         raise ValueError("withdrawals held to the end of input cannot be settled on a live feed")
     if micros:
-        raw = raw.withWatermark("ts", f"{int(lateness.total_seconds())} seconds")
-    rows = ledger_rows(raw)
-    timeout = GroupStateTimeout.EventTimeTimeout if micros else GroupStateTimeout.NoTimeout
-    return rows.groupBy("client").applyInPandasWithState(
+        raw = raw.withColumn("event_time", F.col("ts")).withWatermark("event_time", f"{int(lateness.total_seconds())} seconds")
+    rows = ledger_rows(raw, keep=("event_time",) if micros else ()).withColumn("ts", F.unix_micros("ts"))
+    # With event-time timers, Spark would drop rows behind the watermark.
+    timeout = GroupStateTimeout.ProcessingTimeTimeout if micros else GroupStateTimeout.NoTimeout
+    events = rows.groupBy("client").applyInPandasWithState(
         make_processor(micros, marker_seq=MARKER_SEQ), EVENT_SCHEMA, STATE_SCHEMA, "update", timeout
     )
+    return events.withColumn("ts", F.timestamp_micros("ts"))
 
 
 def start_ledger(raw: DataFrame, root: str, checkpoint: str, hold=0,
@@ -124,7 +132,7 @@ def start_ledger(raw: DataFrame, root: str, checkpoint: str, hold=0,
     tables = {
         "journal": lambda b: b.filter(kind == "row").select(
             "seq", "client", "tx", "ts", "type", "outcome", "d_available", "d_held",
-            "available", "held", "locked",
+            "available", "held", "locked", "posted",
         ),
         "accounts": lambda b: b.filter(kind == "account").select("client", "available", "held", "locked", "late"),
         "locks": lambda b: b.filter(kind == "lock").select(
@@ -134,7 +142,8 @@ def start_ledger(raw: DataFrame, root: str, checkpoint: str, hold=0,
             "client", "tx", "amount", F.col("seq").alias("disputed_seq"), "open", F.col("ref_seq").alias("at_seq")
         ),
     }
-    return _start(events, _batch_writer(tables, root), checkpoint, available_now, "ledger", "update")
+    return _start(events, _batch_writer(tables, root), checkpoint, available_now, "ledger", "update",
+                  one_batch=bool(hold_micros(hold)))
 
 
 def start_outcome_counts(spark: SparkSession, root: str, checkpoint: str,
@@ -169,15 +178,24 @@ def _latest(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     return latest.select("r.*")
 
 
-def accounts_view(spark: SparkSession, root: str) -> DataFrame:
+def accounts_view(spark: SparkSession, root: str, hold=0) -> DataFrame:
+    """The current accounts, with late rows in their proper place.
+
+    Clients with late rows are settled again from their journal, under the ``hold``
+    of the stream.
+    """
     a = _latest(spark.read.parquet(f"{root}/accounts"), ["client"], ["batch_id"])
-    return a.select(
+    in_order = a.filter(F.col("late") == 0).select(
         "client", "available", "held", (F.col("available") + F.col("held")).cast(MONEY).alias("total"), "locked"
     )
+    rows = spark.read.parquet(f"{root}/journal").join(a.filter(F.col("late") > 0), "client", "left_semi").select(
+        "seq", "ts", F.lit(None).cast("bigint").alias("feed_id"), "client", "tx", "type", "posted"
+    )
+    return in_order.unionByName(Ledger(rows, hold).accounts)
 
 
 def late_rows_count(spark: SparkSession, root: str) -> DataFrame:
-    """Rows applied after a row with a later order key (arrived behind event time)."""
+    """How many rows came after their proper place had passed."""
     a = _latest(spark.read.parquet(f"{root}/accounts"), ["client"], ["batch_id"])
     return a.agg(F.sum("late").alias("late_rows"))
 

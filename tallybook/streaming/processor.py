@@ -12,10 +12,15 @@ for event time to pass them.
 
 With no hold, rows apply as they arrive, in ``seq`` order. With a hold every
 row waits until the watermark passes its effective time (``ts``, or ``ts +
-hold`` for a withdrawal); an event-time timer wakes the client up, so a held
-withdrawal is released even if the client sends nothing more. Rows are then
+hold`` for a withdrawal); a timer wakes waiting clients up in every batch, so a
+held withdrawal is released even if the client sends nothing more. Rows are then
 applied in the batch order of ``(effective time, withdrawal first, seq)``.
 
+No row is dropped for being late. One that comes behind the watermark (without a
+hold: after a row with a higher ``seq``) is applied at once and counted in ``late``;
+readers of the accounts settle such a client again from the journal, which keeps
+every row's amount.
+
 Each call emits flat event rows of several kinds, which the sinks split:
 ``row`` (one per applied feed row with its outcome and the book after it),
 ``account`` (the book after the call), ``lock`` (the chargeback that locked the
@@ -41,7 +46,7 @@ EVENT_SCHEMA = T.StructType(
         T.StructField("client", T.LongType()),
         T.StructField("seq", T.LongType()),
         T.StructField("tx", T.LongType()),
-        T.StructField("ts", T.TimestampType()),
+        T.StructField("ts", T.LongType()),  # microseconds since 1970, UTC
         T.StructField("type", T.StringType()),
         T.StructField("outcome", T.StringType()),
         T.StructField("d_available", T.DecimalType(38, 4)),
@@ -53,6 +58,7 @@ EVENT_SCHEMA = T.StructType(
         T.StructField("ref_seq", T.LongType()),
         T.StructField("open", T.BooleanType()),
         T.StructField("late", T.LongType()),
+        T.StructField("posted", T.DecimalType(38, 4)),
     ]
 )
 STATE_SCHEMA = T.StructType([T.StructField("book", T.StringType())])
@@ -186,20 +192,20 @@ def make_processor(hold_micros: int = 0, marker_seq: int | None = None):
         rows = []
         if not state.hasTimedOut:
             for pdf in batches:
-                for seq, ts, kind, tx, posted, feed_id in zip(
+                for seq, ts, kind, tx, posted in zip(
                     pdf["seq"].tolist(), pdf["ts"].tolist(), pdf["type"].tolist(), pdf["tx"].tolist(),
-                    pdf["posted"].tolist(), pdf["feed_id"].tolist(),
+                    pdf["posted"].tolist(),
                 ):
                     if seq == marker_seq:
                         continue
-                    ts_us = None if ts is None or pd.isna(ts) else int(pd.Timestamp(ts).value // 1000)
-                    rows.append([seq, ts_us, kind, int(tx), None if posted is None else str(posted)])
+                    rows.append([seq, ts, kind, int(tx), None if posted is None else str(posted)])
         if hold_micros:
+            watermark_us = state.getCurrentWatermarkMs() * 1000
             for seq, ts_us, kind, tx, posted in rows:
                 w = kind == "withdraw"
                 key_ = [ts_us + hold_micros if w else ts_us, 0 if w else 1, seq]
                 book.pending.append([key_, seq, ts_us, kind, tx, posted])
-            watermark_us = state.getCurrentWatermarkMs() * 1000
+                book.late += key_[0] < watermark_us
             book.pending.sort(key=lambda p: p[0])
             ready = [p for p in book.pending if p[0][0] < watermark_us]
             book.pending = [p for p in book.pending if p[0][0] >= watermark_us]
@@ -208,14 +214,13 @@ def make_processor(hold_micros: int = 0, marker_seq: int | None = None):
             ready = [[[0, 0, r[0]], *r] for r in rows]
         out = []
         for key_, seq, ts_us, kind, tx, posted in ready:
-            if book.last_key is not None and tuple(key_) < book.last_key:
+            if not hold_micros and book.last_key is not None and tuple(key_) < book.last_key:
                 book.late += 1
             book.last_key = tuple(key_)
             amount_in = None if posted is None else Decimal(posted)
             outcome, da, dh, amount, ref, dispute = book.apply(kind, tx, amount_in, seq)
-            ts = None if ts_us is None else pd.Timestamp(ts_us * 1000)
             out.append(
-                _event("row", client, seq=seq, tx=tx, ts=ts, type=kind, outcome=outcome,
+                _event("row", client, seq=seq, tx=tx, ts=ts_us, posted=amount_in, type=kind, outcome=outcome,
                        d_available=da.quantize(_Q), d_held=dh.quantize(_Q),
                        available=book.available.quantize(_Q), held=book.held.quantize(_Q),
                        locked=book.locked, amount=None if amount is None else amount.quantize(_Q),
@@ -223,7 +228,7 @@ def make_processor(hold_micros: int = 0, marker_seq: int | None = None):
             )
             if book.locked and not was_locked:
                 was_locked = True
-                out.append(_event("lock", client, seq=seq, tx=tx, ts=ts))
+                out.append(_event("lock", client, seq=seq, tx=tx, ts=ts_us))
             if dispute is not None:
                 is_open, d, opened_seq = dispute
                 # The changes are numbered, so that the last one of a batch is known.
@@ -237,8 +242,7 @@ def make_processor(hold_micros: int = 0, marker_seq: int | None = None):
             )
         state.update((book.dump(),))
         if hold_micros and book.pending:
-            earliest_ms = min(p[0][0] for p in book.pending) // 1000 + 1
-            state.setTimeoutTimestamp(max(earliest_ms, state.getCurrentWatermarkMs() + 1))
+            state.setTimeoutDuration(1)  # look again in the next batch
         if out:
             yield _frame(out)
 
