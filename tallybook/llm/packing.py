@@ -8,7 +8,6 @@ left with the smallest weighted norm of unused capacity.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybook.llm.common import stored
+from tallybook.llm.common import sized, stored
 from tallybook.llm.tokens import encoded, load_tokenizer, tokenizer_path
 
 SEQUENCE_TOKENS = 2048
@@ -25,7 +24,7 @@ SHARD_PIECES = 16384
 # What unused capacity counts: tokens most, as they decide the number of sequences.
 WEIGHTS = (1.0, 0.01, 0.01)
 
-PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = 0, max_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -33,7 +32,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = 0, max_tokens: i
 
     Only the last piece of a document may be shorter than ``max_tokens``. A null
     or empty text is a piece of the end id alone. ``start`` counts the document's
-    ids before the piece; ``ids_crc32`` is over its ids as unsigned 32-bit integers.
+    ids before the piece; ``ids`` has its own as little-endian unsigned 32-bit integers.
     """
     definition = load_tokenizer(docs.sparkSession.sparkContext, tokenizer)
     end, width = end_id.to_bytes(4, "little"), 4 * max_tokens
@@ -42,12 +41,12 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = 0, max_tokens: i
         import pyarrow as pa
 
         for batch, texts in encoded(batches, definition.value):
-            rows = [(doc, i // width, i // 4, len(part) // 4, zlib.crc32(part))
+            rows = [(doc, i // width, i // 4, len(part) // 4, part)
                     for doc, ids in zip(batch.column("doc_id").to_pylist(), texts)
                     for ids in [ids + end] for i in range(0, len(ids), width) for part in [ids[i:i + width]]]
-            columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()))]
+            columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()))]
             if rows:
-                yield pa.record_batch(columns, ["doc_id", "piece", "start", "length", "ids_crc32"])
+                yield pa.record_batch(columns, ["doc_id", "piece", "start", "length", "ids"])
 
     return docs.select("doc_id", "text").mapInArrow(cut, PIECES)
 
@@ -102,17 +101,50 @@ def pack_pieces(pieces: DataFrame, max_tokens: int = SEQUENCE_TOKENS, max_docs:
     return pieces.select("*", shard).groupBy("shard").applyInPandas(pack, schema)
 
 
+def id_arrays(packed: DataFrame) -> DataFrame:
+    """Turn ``ids`` from bytes into an array of integers."""
+
+    def convert(batches: Iterator) -> Iterator:
+        import pyarrow as pa
+
+        for batch in batches:
+            ids = batch.column("ids").to_pylist()
+            ends = np.cumsum([0, *(len(i) // 4 for i in ids)], dtype=np.int32)
+            values = pa.array(np.frombuffer(b"".join(ids), "<i4"), pa.int32())
+            yield batch.set_column(batch.schema.get_field_index("ids"), "ids", pa.ListArray.from_arrays(pa.array(ends), values))
+
+    schema = ", ".join(f"`{f.name}` {'array<int>' if f.name == 'ids' else f.dataType.simpleString()}" for f in packed.schema)
+    return packed.mapInArrow(convert, schema)
+
+
+def packed_bytes(docs: DataFrame, tokenizer: str | None = None, end_id: int = 0, max_tokens: int = SEQUENCE_TOKENS,
+                 max_docs: int | None = None, max_cost: float | None = None) -> DataFrame:
+    """As ``pack_documents``, with the ids still as bytes.
+
+    Packing sees lengths only; the ids stay where they are stored and get their place by a join.
+    """
+    pieces = token_pieces(docs, tokenizer or tokenizer_path(), end_id, max_tokens)
+    pieces = stored(pieces.withColumn("row", F.monotonically_increasing_id()), "pieces")
+    places = pack_pieces(pieces.select("row", "doc_id", "piece", "length"), max_tokens, max_docs, max_cost)
+    places = stored(places.select("row", "sequence_id", "offset"), "places")
+    return pieces.join(sized(places), "row").drop("row")
+
+
 def pack_documents(docs: DataFrame, tokenizer: str | None = None, end_id: int = 0, max_tokens: int = SEQUENCE_TOKENS,
                    max_docs: int | None = None, max_cost: float | None = None) -> DataFrame:
-    """Tokenize, cut and pack documents: one row per piece with its sequence and offset.
+    """Tokenize, cut and pack documents: one row per piece with its ids, sequence and offset.
 
-    Uses ``doc_id`` and ``text``; other columns are ignored. An empty table gives
-    an empty result.
+    The ``ids`` of a sequence's pieces, joined by ``offset``, are the sequence to
+    train on. Uses ``doc_id`` and ``text``; other columns are ignored. An empty
+    table gives an empty result.
     """
-    pieces = stored(token_pieces(docs, tokenizer or tokenizer_path(), end_id, max_tokens), "pieces")
-    return pack_pieces(pieces, max_tokens, max_docs, max_cost)
+    return id_arrays(packed_bytes(docs, tokenizer, end_id, max_tokens, max_docs, max_cost))
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole ``documents`` table packed into sequences of 2048 tokens."""
-    return pack_documents(spark.read.parquet(f"{folder}/documents.parquet"))
+    """The whole ``documents`` table packed into sequences of 2048 tokens.
+
+    ``ids_crc32`` is over a piece's ids as little-endian unsigned 32-bit integers.
+    """
+    packed = packed_bytes(spark.read.parquet(f"{folder}/documents.parquet"))
+    return id_arrays(packed.withColumn("ids_crc32", F.crc32("ids")))

@@ -7,7 +7,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tallybook.llm.common import new_path
-from tallybook.llm.packing import best_fit, pack_documents, pack_pieces
+from tallybook.llm.packing import best_fit, pack_documents, pack_pieces, packed_documents
 from tallybook.llm.token_files import read_tokens, token_digests, write_tokens
 from tallybook.llm.tokens import tokenizer_path
 
@@ -52,7 +52,7 @@ def test_pieces_cover_documents_and_fill_sequences(docs, ids):
         pieces = sorted((r for r in rows if r["doc_id"] == doc), key=lambda r: r["piece"])
         assert [r["piece"] for r in pieces] == list(range(len(pieces)))
         parts = [(own + [0])[r["start"]:r["start"] + r["length"]] for r in pieces]
-        assert sum(parts, []) == own + [0] and [crc(p) for p in parts] == [r["ids_crc32"] for r in pieces]
+        assert sum(parts, []) == own + [0] and parts == [r["ids"] for r in pieces]
         assert all(r["length"] == 512 for r in pieces[:-1])
     sequences = {}
     for r in sorted(rows, key=lambda r: r["offset"]):
@@ -61,6 +61,16 @@ def test_pieces_cover_documents_and_fill_sequences(docs, ids):
     assert max(sequences.values()) <= 512 and len(sequences) == -(-sum(len(i) + 1 for i in ids.values()) // 512)
 
 
+def test_packed_table_has_ids_and_their_digest(spark, docs, ids):
+    folder = new_path(spark, "packed")
+    docs.write.parquet(f"{folder}/documents.parquet")
+    rows = packed_documents(spark, folder).collect()
+    assert all(r["ids_crc32"] == crc(r["ids"]) for r in rows)
+    for doc, own in ids.items():
+        pieces = sorted((r for r in rows if r["doc_id"] == doc), key=lambda r: r["piece"])
+        assert sum((r["ids"] for r in pieces), []) == own + [0]
+
+
 def test_every_capacity_binds():
     lengths = np.array([5, 5, 5, 5, 1, 1, 1, 1])
     sequence, _ = best_fit(lengths, (20, 2, 1000))
