@@ -13,7 +13,7 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybook.llm.common import sized, stored
+from tallybook.llm.common import BROADCAST_ROWS, sized, stored
 
 # host suffix, path prefix, verdict
 RULES = (
@@ -54,6 +54,11 @@ def rule_for(host: Column, path: Column, rules=RULES) -> Column:
     return found
 
 
+def letters(text: str) -> Column:
+    """The lower-case runs of letters in a text column, each after a space."""
+    return F.regexp_replace(F.regexp_replace(F.concat(F.lit(" "), F.lower(text)), r"[^\p{L}]+", " "), " $", "")
+
+
 def word_counts(text: Column, rows: DataFrame) -> DataFrame:
     """``word``, ``n``: lower-case words of letters in a text column, tags left out."""
     plain = F.lower(F.regexp_replace(text, r"<[^>]*>", " "))
@@ -104,7 +109,7 @@ def judge_urls(pages: DataFrame, counts: DataFrame, rules=RULES, unwanted=UNWANT
     which is allowed. Other columns are ignored and repeated rows kept.
     """
     spark = pages.sparkSession
-    urls = pages.select("page_id", host_of("url").alias("host"), path_of("url").alias("path"))
+    urls = pages.select("page_id", host_of("url").alias("host"), path_of("url").alias("path")).withColumn("path_words", letters("path"))
     urls = stored(urls.withColumn("found", rule_for(F.col("host"), F.col("path"), rules)), "urls")
 
     # The listed words count as often as a common word, so that hosts are split at them.
@@ -112,29 +117,29 @@ def judge_urls(pages: DataFrame, counts: DataFrame, rules=RULES, unwanted=UNWANT
     listed = spark.createDataFrame([(w, usual) for w in unwanted], "word string, n long")
     counts = counts.unionByName(listed).groupBy("word").agg(F.sum("n").alias("n"))
 
-    # Hosts and path beginnings repeat; each distinct one is split and scored once.
-    sites = urls.groupBy("host", F.regexp_extract("path", r"^(/[^/0-9]*)", 1).alias("top")).agg(F.count("*").alias("pages"))
-    sites = stored(sites.withColumn("tokens", F.filter(F.split(F.lower(F.concat_ws("/", "host", "top")), r"[^\p{L}]+"), lambda x: x != "")), "sites")
+    # Hosts and the words of paths repeat; each distinct pair is scored once, each distinct name split once.
+    sites = urls.groupBy("host", "path_words").agg(F.count("*").alias("pages")).withColumn("site", F.monotonically_increasing_id())
+    sites = stored(sites.withColumn("tokens", F.filter(F.split(F.concat(letters("host"), "path_words"), " "), lambda x: x != "")), "sites")
     names = sites.select(F.explode("tokens").alias("name")).distinct()
     split = stored(split_names(names, counts), "names")
-    words = (sites.select("host", "top", "pages", F.explode("tokens").alias("name")).join(sized(split), "name")
-             .select("host", "top", "pages", F.explode("words").alias("word")))
+    words = (sites.select("site", "pages", F.explode("tokens").alias("name")).join(sized(split), "name")
+             .select("site", "pages", F.explode("words").alias("word")))
     words = stored(words.withColumn("bad", F.col("word").isin(*unwanted).cast("int")), "site-words")
 
     # Multinomial naive Bayes with add-one smoothing.
-    labels = words.groupBy("host", "top").agg(F.max("bad").alias("label"), F.first("pages").alias("pages"))
+    labels = words.groupBy("site").agg(F.max("bad").alias("label"), F.first("pages").alias("pages"))
     labels = stored(labels, "site-labels")
-    seen = (words.drop("pages").join(labels, ["host", "top"]).groupBy("word")
+    seen = (words.drop("pages").join(labels, "site").groupBy("word")
             .agg(F.sum(F.col("pages") * F.col("label")).alias("bad"), F.sum(F.col("pages") * (1 - F.col("label"))).alias("good")))
     seen = stored(seen, "word-classes")
     n = seen.agg(F.coalesce(F.sum("bad"), F.lit(0)), F.coalesce(F.sum("good"), F.lit(0)), F.count("*")).first()
     prior = labels.agg(F.coalesce(F.sum(F.col("pages") * F.col("label")), F.lit(0)), F.coalesce(F.sum("pages"), F.lit(0))).first()
     start = math.log((prior[0] + 1) / (prior[1] - prior[0] + 1))
     weight = F.log((F.col("bad") + 1) / (n[0] + n[2] + 1)) - F.log((F.col("good") + 1) / (n[1] + n[2] + 1))
-    scores = (words.select("host", "top", "word").join(sized(seen.select("word", weight.alias("weight"))), "word")
-              .groupBy("host", "top").agg((F.sum("weight") + start).alias("score")))
-    return (urls.withColumn("top", F.regexp_extract("path", r"^(/[^/0-9]*)", 1))
-            .join(sized(stored(scores, "site-scores")), ["host", "top"], "left")
+    scores = (words.select("site", "word").join(sized(seen.select("word", weight.alias("weight"))), "word")
+              .groupBy("site").agg((F.sum("weight") + start).alias("score")))
+    scores = stored(sites.select("site", "host", "path_words").join(scores, "site").drop("site"), "site-scores")
+    return (urls.join(sized(scores, BROADCAST_ROWS // 4), ["host", "path_words"], "left")
             .select("page_id", "host", "path", F.col("found.rule").alias("rule"),
                     F.coalesce("found.verdict", F.when(F.col("score") > 0, "block").otherwise("allow")).alias("verdict"), "score"))
 

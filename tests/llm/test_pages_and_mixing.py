@@ -29,6 +29,15 @@ def test_rules_then_words_decide(spark):
     assert judge_urls(pages.limit(0), counts.limit(0)).collect() == []
 
 
+def test_every_word_of_a_path_counts(spark):
+    urls = {1: "http://a.org/en/free-casino-bonus", 2: "http://a.org/2024/casino", 3: "http://a.org/en/1/2/onlinecasino.html", 4: "http://a.org/en/free-garden-tour",
+            5: "http://a.org/2024/garden", 6: "http://a.org/en/1/2/garden.html"}
+    pages = spark.createDataFrame(list(urls.items()), "page_id long, url string")
+    counts = spark.createDataFrame([(w, 50) for w in ("garden", "tour", "free", "online", "en", "html", "org")], "word string, n long")
+    got = {r["page_id"]: r["verdict"] for r in judge_urls(pages, counts).collect()}
+    assert got == {i: "block" if i < 4 else "allow" for i in urls}
+
+
 def test_archives_round_trip_in_chunks(spark):
     # The third payload pretends to hold a record of its own.
     html = {1: "same", 2: "same", 3: "a\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n\r\n\u00e9\n", 4: None, 5: "", 6: "x\n" * 5000, 7: "same", 8: "\r\n"}
