@@ -56,7 +56,8 @@ def schedule(sources: DataFrame, block_words: int) -> DataFrame:
     ``n_blocks`` blocks of ``source_size / n_blocks`` words. It gets as many slots
     as its target fills; the last one takes only the words still missing. Slots
     drawn beyond that are dropped, and those that the points leave a source
-    short of (a handful) come at the end.
+    short of (a handful) come at the end. So slots are distinct and give the
+    order, but some numbers are left out.
     """
     spark = sources.sparkSession
     plan = (sources.where("source_size > 0")
@@ -83,8 +84,8 @@ def schedule(sources: DataFrame, block_words: int) -> DataFrame:
     ranked = running_sum(drawn, ["source_no"], ["slot"], "part", "one", "rank").select("slot", "source_no", "rank")
     got = drawn.groupBy("source_no").agg(F.count("*").alias("got"))
     short = (plan.join(got, "source_no", "left").withColumn("got", F.coalesce("got", F.lit(0))).where("got < slots")
-             .select("source_no", F.explode(F.sequence("got", F.col("slots") - 1)).alias("rank"))
-             .select((F.lit(total) + F.col("rank")).alias("slot"), "source_no", "rank"))
+             .select("source_no", "lo", F.explode(F.sequence("got", F.col("slots") - 1)).alias("rank"))
+             .select((F.lit(total) + F.col("lo") + F.col("rank")).alias("slot"), "source_no", "rank"))
     block = F.col("rank") % F.col("n_blocks")
     left = F.col("rest") - block_start(block, F.col("source_size"), F.col("n_blocks"))
     length = (block_start(block + 1, F.col("source_size"), F.col("n_blocks"))
@@ -101,56 +102,87 @@ def block_start(block: Column, size: Column, n_blocks: Column) -> Column:
     return block * whole + F.least(block, extra)
 
 
-def mix_sources(docs: DataFrame, max_repeat: int = 3, block_words: int = 1024, seed: int = 7) -> DataFrame:
-    """How many words of each document the mix takes.
+def lay_out(docs: DataFrame, max_repeat: int, block_words: int, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Each document's place in the stream of its source, and the slots of the mix.
 
-    ``docs`` has ``doc_id``, ``source`` and ``text``; other columns are ignored.
-    Sources weigh 1, 2, 3 and over again and share as many words as the corpus
-    has, none more than ``max_repeat`` times its own.
-    Returns ``doc_id``, ``source``, ``size`` (words), ``source_size``, ``target``
-    (words of its source in the mix), ``taken`` (words of the document in the
-    mix, repeats counted). A null or empty text has size 0 and gives nothing; a
-    null source is a source of its own; a repeated ``doc_id`` is two documents.
-    The same rows give the same result.
+    ``docs`` has ``row``, a number of its own for every document.
     """
-    sizes = stored(docs.select("doc_id", "source", F.size(words(F.col("text"))).cast("long").alias("size"),
+    sizes = stored(docs.select("row", "doc_id", "source", F.size(words(F.col("text"))).cast("long").alias("size"),
                                F.xxhash64(F.lit(seed), "doc_id", "text").alias("shuffle")), "mix-sizes")
     sources = cyclic_weights(sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs")))
     sources = stored(target_sizes(sources, float(max_repeat))
                      .withColumn("source_no", F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))),
                      "mix-sources")
-    slots = schedule(sources, block_words).groupBy("source_no", "block").agg(F.sum("words_taken").alias("words_taken"))
-
-    known = sources.select(F.col("source").alias("_source"), "source_no", "source_size", "target", "n_docs")
+    known = sources.select(F.col("source").alias("_source"), "source_no", "source_size", "target", "n_docs",
+                           F.greatest(F.lit(1), F.ceil(F.col("source_size") / block_words)).alias("n_blocks"))
     rows = (sizes.join(sized(known), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
             .withColumn("part", F.pmod(F.shiftright("shuffle", 20), F.ceil(F.col("n_docs") / PART_ROWS))))
-    placed = running_sum(rows, ["source_no"], ["shuffle", "doc_id"], "part", "size", "start")
+    placed = running_sum(rows, ["source_no"], ["shuffle", "doc_id"], "part", "size", "first_word")
+    return placed.drop("part", "shuffle", "n_docs"), stored(schedule(sources, block_words), "mix-slots")
 
+
+def blocks_of() -> Column:
+    """The blocks that a placed document lies in; null if it has no words."""
     # Blocks that one word more was given to come first.
-    n_blocks = F.greatest(F.lit(1), F.ceil(F.col("source_size") / block_words))
-    whole, longer = F.floor(F.col("source_size") / n_blocks), F.col("source_size") % n_blocks
+    whole, longer = F.floor(F.col("source_size") / F.col("n_blocks")), F.col("source_size") % F.col("n_blocks")
 
     def block_of(word: Column) -> Column:
         return F.when(word < longer * (whole + 1), F.floor(word / (whole + 1))).otherwise(
             longer + F.floor((word - longer * (whole + 1)) / F.greatest(F.lit(1), whole)))
 
-    first = block_start(F.col("block"), F.col("source_size"), n_blocks)
-    length = block_start(F.col("block") + 1, F.col("source_size"), n_blocks) - first
+    first = F.col("first_word")
+    return F.when(F.col("size") > 0, F.sequence(block_of(first), block_of(first + F.col("size") - 1)))
+
+
+def stretch(block: Column) -> tuple[Column, Column, Column]:
+    """What a placed document has in a block: offset in the block, start in the document, length."""
+    at = block_start(block, F.col("source_size"), F.col("n_blocks")) - F.col("first_word")
+    end = block_start(block + 1, F.col("source_size"), F.col("n_blocks")) - F.col("first_word")
+    start = F.greatest(at, F.lit(0))
+    return start - at, start, F.least(end, F.col("size")) - start
+
+
+def dealt(docs: DataFrame, max_repeat: int, block_words: int, seed: int) -> DataFrame:
+    """The mix as in ``mix_sources``, and a row of length 0 for what it leaves out."""
+    numbered = docs.select("doc_id", "source", "text").withColumn("row", F.monotonically_increasing_id())
+    placed, slots = lay_out(numbered, max_repeat, block_words, seed)
+    offset, start, length = stretch(F.col("block"))
     # Every slot takes its block whole, but for the last one of a source.
-    times = F.floor(F.col("words_taken") / length)
-    cut = F.col("words_taken") - times * length
-    lo = F.greatest(F.col("start") - first, F.lit(0))
-    hi = F.least(F.col("start") + F.col("size") - first, length)
-    return (placed
-            .withColumn("block", F.explode_outer(F.when(F.col("size") > 0, F.sequence(
-                block_of(F.col("start")), block_of(F.col("start") + F.col("size") - 1)))))
-            .join(slots, ["source_no", "block"], "left")
-            .withColumn("taken", times * (hi - lo) + F.greatest(F.lit(0), F.least(hi, cut) - lo))
-            .groupBy("doc_id", "source", "shuffle", "start", "size", "source_size", "target")
-            .agg(F.coalesce(F.sum("taken"), F.lit(0)).cast("long").alias("taken"))
-            .drop("shuffle", "start"))
+    taken = F.greatest(F.lit(0), F.least(length, F.col("words_taken") - offset))
+    return (placed.withColumn("block", F.explode_outer(blocks_of()))
+            .join(sized(slots), ["source_no", "block"], "left")
+            .select("row", "doc_id", "source", "size", "source_size", "target", "slot", offset.alias("offset"), start.alias("start"),
+                    F.when(F.col("slot").isNull(), 0).otherwise(taken).cast("long").alias("length")))
+
+
+def mix_sources(docs: DataFrame, max_repeat: int = 3, block_words: int = 1024, seed: int = 7) -> DataFrame:
+    """The mix: which words of which document come where.
+
+    ``docs`` has ``doc_id``, ``source`` and ``text``; other columns are ignored.
+    Sources weigh 1, 2, 3 and over again and share as many words as the corpus
+    has, none more than ``max_repeat`` times its own.
+    Returns ``slot``, ``offset`` (words before it in the slot), ``doc_id``,
+    ``source``, ``start`` and ``length`` (words in the document). Read by ``slot``
+    and ``offset``, the rows are the mix in order. A null or empty text gives
+    nothing; a null source is a source of its own; a repeated ``doc_id`` is two
+    documents. The same rows give the same result.
+    """
+    return (dealt(docs, max_repeat, block_words, seed).where("length > 0")
+            .select("slot", "offset", "doc_id", "source", "start", "length"))
+
+
+def words_taken(docs: DataFrame, max_repeat: int = 3, block_words: int = 1024, seed: int = 7) -> DataFrame:
+    """How many words of each document the mix of ``mix_sources`` takes.
+
+    Returns ``doc_id``, ``source``, ``size`` (words), ``source_size``, ``target``
+    (words of its source in the mix), ``taken`` (words of the document in the
+    mix, repeats counted), also for documents that the mix leaves out.
+    """
+    return (dealt(docs, max_repeat, block_words, seed)
+            .groupBy("row", "doc_id", "source", "size", "source_size", "target").agg(F.sum("length").alias("taken"))
+            .drop("row"))
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The mix of the whole ``documents`` table: words taken of each document."""
-    return mix_sources(spark.read.parquet(f"{folder}/documents.parquet"))
+    return words_taken(spark.read.parquet(f"{folder}/documents.parquet"))

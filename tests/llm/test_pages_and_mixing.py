@@ -4,7 +4,7 @@ import base64
 import hashlib
 
 from tallybook.llm.common import new_path
-from tallybook.llm.mixing import mix_sources
+from tallybook.llm.mixing import mix_sources, words_taken
 from tallybook.llm.urls import judge_urls
 from tallybook.llm.warc import read_chunks, write_warc
 
@@ -72,7 +72,7 @@ def test_mix_meets_targets(spark):
             n += 1
             rows.append((n, source, "w " * size if size else None, n))
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string, target long")
-    got = mix_sources(docs, block_words=64).collect()
+    got = words_taken(docs, block_words=64).collect()
     assert len(got) == n and all(0 <= r["taken"] <= 3 * r["size"] for r in got)
     total = sum(map(sum, sizes.values()))
     weight = dict(zip(["a", "b", "c", "d", None], [1, 2, 3, 1, 2]))
@@ -86,5 +86,22 @@ def test_mix_meets_targets(spark):
         mine = [r for r in got if r["source"] == source]
         assert abs(mine[0]["target"] - targets[source]) < 1e-6 and mine[0]["source_size"] == sum(sizes[source])
         assert targets[source] - 1 <= sum(r["taken"] for r in mine) <= targets[source] + 1e-6
-    assert sorted(map(str, got)) == sorted(map(str, mix_sources(docs, block_words=64).collect()))
-    assert mix_sources(docs.limit(0)).collect() == []
+    assert sorted(map(str, got)) == sorted(map(str, words_taken(docs, block_words=64).collect()))
+    assert words_taken(docs.limit(0)).collect() == []
+
+
+def test_mix_is_even_and_in_order(spark):
+    sizes = {"a": [900] * 40, "b": [50] * 700, "c": [36_000]}
+    rows = [(source, size) for source, each in sizes.items() for size in each]
+    docs = spark.createDataFrame([(i, source, "w " * size) for i, (source, size) in enumerate(rows)], "doc_id long, source string, text string")
+    mix = sorted(mix_sources(docs, block_words=100).collect(), key=lambda r: (r["slot"], r["offset"]))
+    slots = {}
+    for r in mix:  # the stretches of a slot join up and are of one source
+        source, end = slots.get(r["slot"], (r["source"], 0))
+        assert (source, end) == (r["source"], r["offset"]) and 0 <= r["start"] < r["start"] + r["length"] <= rows[r["doc_id"]][1]
+        slots[r["slot"]] = source, end + r["length"]
+    order = [source for source, _ in slots.values()]
+    for at in range(0, len(order) - 120, 60):  # every stretch of the mix has nearly the target shares
+        assert all(abs(order[at:at + 60].count(s) - 10 * w) <= 4 for s, w in zip("abc", (1, 2, 3)))
+    taken = {r["doc_id"]: r["taken"] for r in words_taken(docs, block_words=100).collect()}
+    assert all(sum(r["length"] for r in mix if r["doc_id"] == i) == taken[i] for i in (0, 39, 40, 739, 740))
