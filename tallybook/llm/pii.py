@@ -30,7 +30,12 @@ KEY_ID = re.compile(r"AKIA[0-9A-Z]{16}(?![0-9A-Z])").match
 ACCOUNT_CUES = ("account", "acct", "iban")
 ACCOUNT = re.compile(r"(?: (?:no|number|nr)\.?)?[ ]?[:#]?[ ]?([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{2,4}){3,8}|[0-9]{6,20})(?![A-Za-z0-9])").match
 STREET_CUES = ("street", "avenue", "road", "boulevard", "lane")
-STREET = re.compile(r"[0-9]{1,5}[A-Za-z]? (?:[^\W\d_][\w'-]* ){1,4}$").search
+STREET = re.compile(r"(?<![0-9])[0-9]{1,5}[A-Za-z]? ((?:[^\W\d_][\w'-]* ){1,4})$").search
+# Words that a heading may capitalize, but that no street name has.
+FUNCTION_WORDS = frozenset(
+    "a about across after all along an and any are as at away before behind between but by down each every for from had has have her his "
+    "how if in into is its more most my near no not of off on one onto or other our out over per some than that the their these this "
+    "those through to toward towards under until up was were what when where which who why will with without your".split())
 LOGIN = re.compile(r"[^\s/?#@:]+:[^\s/?#@]+@").match
 
 
@@ -65,6 +70,11 @@ def valid_account(number: str) -> bool:
     return number.isdigit() or int("".join(str(int(c, 36)) for c in number[4:] + number[:4])) % 97 == 1
 
 
+def valid_street(name: str) -> bool:
+    """Whether every word is capitalized and none is a function word."""
+    return all(word[0].isupper() and word.lower() not in FUNCTION_WORDS for word in name.split())
+
+
 def find_spans(text: str, automaton) -> dict[str, list[tuple[int, int]]]:
     """Start and end of all finds in a text, by kind. Finds of one kind do not overlap."""
     spans: dict[str, list[tuple[int, int]]] = {kind: [] for kind in BASE_KINDS + MORE_KINDS}
@@ -100,8 +110,9 @@ def find_spans(text: str, automaton) -> dict[str, list[tuple[int, int]]]:
                 keep("secret", at, m.end())
         elif anchor == "address":
             begin = max(done["address"], at - 100)
-            if at >= begin and (m := STREET(text[begin:at])):
-                keep("address", begin + m.start(), after)
+            ends = not (text[after:after + 1].isalnum() or text[after:after + 1] == "_")
+            if at >= begin and ends and (m := STREET(text, begin, at)) and valid_street(m[1]):
+                keep("address", m.start(), after)
         elif after >= done[anchor] and (m := {"secret": SECRET, "account": ACCOUNT, "login": LOGIN}[anchor](text, after)):
             group = 0 if anchor == "login" else 1
             keep(anchor, m.start(group), m.end(group), anchor != "account" or valid_account(m[1]))

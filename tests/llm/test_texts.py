@@ -102,6 +102,16 @@ def test_anchored_finds_equal_patterns():
         assert {k: found[k] for k in BASE_KINDS} == {k: by_pattern(text, k) for k in BASE_KINDS}, text
 
 
+def test_only_street_names_make_an_address():
+    automaton = anchors()
+    for text in ("30 miles down the road", "3 people on the road", "10 Miles Down The Road", "7 Old Mill Roads", "7 Old Mill Roadside", "123456 Mill Road"):
+        assert find_spans(text, automaton)["address"] == [], text
+    # Invented addresses.
+    for address in ("12 Old Mill Road", "7b Élan Vital Street", "221 BAKER STREET", "9 O'Neill-Smith Avenue", "4 Mill lane"):
+        text = f"It is 30 miles down the road to {address}, he said."
+        assert [text[a:b] for a, b in find_spans(text, automaton)["address"]] == [address]
+
+
 def test_personal_data_is_listed_and_redacted(spark):
     # All invented for the test.
     text = "Mail jo@ex.org, IBAN: GB82 WEST 1234 5698 7654 32, password=hunter2hunter2, 12 Old Mill Road, http://u:pw@h.org"
