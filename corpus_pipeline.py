@@ -10,13 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.llm.common import sized, stored
-from tallybook.llm.mixing import mix_sources
+from tallybook.llm.mixing import mix_texts
 from tallybook.llm.near_duplicates import near_duplicates
 from tallybook.llm.packing import pack_documents
 from tallybook.llm.pii import redact_personal_data
 from tallybook.llm.toxicity import score_toxicity, train_toxicity
 
 
+def recounted(docs: DataFrame) -> DataFrame:
+    """Count the characters of changed texts anew, where the table counts them."""
+    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else docs
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents that the classifier, trained on ``labels``, finds toxic."""
     model = train_toxicity(docs, spark.read.parquet(f"{folder}/labels.parquet"))
@@ -32,21 +37,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def redact(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace personal data in the texts by its kind and count their characters anew."""
-    redacted = redact_personal_data(docs)
-    return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else redacted
+    return recounted(redact_personal_data(docs))
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat and leave out documents so that the sources have their target shares.
+    """Repeat, cut and leave out documents so that the sources have their target shares.
 
-    A document taken 1.4 times appears once or twice, by a hash of its id, so the
-    sources meet their targets on the whole.
+    Every row is a stretch of a document that the mix takes, in the order of the mix.
     """
-    taken = stored(mix_sources(docs).where("taken > 0"), "taken")
-    chance = F.pmod(F.xxhash64(F.lit("mix"), "doc_id"), F.lit(1 << 20)) / (1 << 20)
-    copies = taken.select("doc_id", F.floor(F.col("taken") / F.col("size") + chance).cast("int").alias("copies")).where("copies > 0")
-    return (docs.join(sized(copies), "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-            .select(docs.columns))
+    return recounted(mix_texts(docs))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

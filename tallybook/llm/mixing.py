@@ -21,6 +21,8 @@ GOLDEN = 0.6180339887498949
 PART_ROWS = 1 << 16
 # The cumulative weights are searched in about this many cells.
 CELLS = 4096
+# Where a word follows white space, in texts that start with a word.
+WORD_START = r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])"
 
 
 def target_sizes(sources: DataFrame, max_repeat: float) -> DataFrame:
@@ -183,6 +185,39 @@ def words_taken(docs: DataFrame, max_repeat: int = 3, block_words: int = 1024, s
             .drop("row"))
 
 
+def first_words(text: Column, length: Column) -> Column:
+    """The first words of a text that starts with a word, with the white space between them."""
+    return F.array_join(F.slice(F.split(text, WORD_START), F.lit(1), length.cast("int")), "")
+
+
+def mix_texts(docs: DataFrame, max_repeat: int = 3, block_words: int = 1024, seed: int = 7) -> DataFrame:
+    """The mix of ``mix_sources`` as documents, in order.
+
+    Every row is a stretch of a document that a slot takes: ``text`` goes from
+    its first to its last word, and the other columns of ``docs`` are repeated.
+    """
+    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "mix-documents")
+    placed, slots = lay_out(numbered.select("doc_id", "source", "text", F.col("_row").alias("row")), max_repeat, block_words, seed)
+    placed = placed.where("size > 0").select(F.col("row").alias("_row"), "source_no", "source_size", "n_blocks", "first_word", "size")
+
+    def part(all_words: Column, block: Column) -> Column:
+        offset, start, length = stretch(block)
+        text = F.array_join(F.slice(all_words, (start + 1).cast("int"), length.cast("int")), "")
+        return F.struct(block.alias("block"), offset.alias("offset"), length.alias("length"), text.alias("text"))
+
+    # Each text is split once, as the element of an array, and cut into its blocks.
+    all_words = F.split(F.ltrim(F.col("text"), F.lit(" \t\n\x0b\f\r")), WORD_START)
+    parts = F.transform(F.array(all_words), lambda w: F.transform(blocks_of(), lambda block: part(w, block)))[0]
+    others = [c for c in docs.columns if c != "text"]
+    cut = (numbered.select("_row", "text", F.struct(*others).alias("_doc")).join(placed, "_row")
+           .select("source_no", "_doc", F.explode(parts).alias("_part"))
+           .select("source_no", "_doc", "_part", F.col("_part.block").alias("block")))
+    taken = F.least(F.col("_part.length"), F.col("words_taken") - F.col("_part.offset"))
+    text = F.when(taken < F.col("_part.length"), first_words(F.col("_part.text"), taken)).otherwise(F.col("_part.text"))
+    return (cut.join(sized(slots), ["source_no", "block"]).where(taken > 0).orderBy("slot", "_part.offset")
+            .select(*[F.btrim(text, F.lit(" \t\n\x0b\f\r")).alias(c) if c == "text" else F.col(f"_doc.{c}") for c in docs.columns]))
+
+
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The mix of the whole ``documents`` table: words taken of each document."""
     return words_taken(spark.read.parquet(f"{folder}/documents.parquet"))

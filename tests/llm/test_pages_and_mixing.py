@@ -2,9 +2,11 @@
 
 import base64
 import hashlib
+import re
 
+from corpus_pipeline import mix
 from tallybook.llm.common import new_path
-from tallybook.llm.mixing import mix_sources, words_taken
+from tallybook.llm.mixing import mix_sources, mix_texts, words_taken
 from tallybook.llm.urls import judge_urls
 from tallybook.llm.warc import read_chunks, write_warc
 
@@ -105,3 +107,24 @@ def test_mix_is_even_and_in_order(spark):
         assert all(abs(order[at:at + 60].count(s) - 10 * w) <= 4 for s, w in zip("abc", (1, 2, 3)))
     taken = {r["doc_id"]: r["taken"] for r in words_taken(docs, block_words=100).collect()}
     assert all(sum(r["length"] for r in mix if r["doc_id"] == i) == taken[i] for i in (0, 39, 40, 739, 740))
+
+
+def test_mixed_texts_are_the_stretches_of_the_mix(spark):
+    gaps = [" ", "\n", " \t ", "\r\n\r\n"]
+    long = " \n" + "".join(f"w{i}{gaps[i % 4]}" for i in range(5000))
+    texts = [("a", long), ("b", "one two\u00a0three\x1cfour"), ("b", "x " * 3000), ("b", None), ("b", " "), ("c", "y " * 2000), ("c", "y " * 2000)]
+    # The last two rows are the same document twice.
+    docs = spark.createDataFrame([(min(i, 5), t, s, len(t or "")) for i, (s, t) in enumerate(texts)], "doc_id long, text string, source string, n_chars long")
+    rows = [(r["doc_id"], r["text"]) for r in mix_texts(docs, block_words=100).collect()]
+    plan = sorted(mix_sources(docs, block_words=100).collect(), key=lambda r: (r["slot"], r["offset"]))
+    want = []
+    for r in plan:
+        words = list(re.finditer(r"[^ \t\n\x0b\f\r]+", texts[r["doc_id"]][1]))[r["start"]:r["start"] + r["length"]]
+        want.append((r["doc_id"], texts[r["doc_id"]][1][words[0].start():words[-1].end()]))
+    assert rows == want
+
+    # A source that is one long document keeps its share.
+    mixed = mix(spark, docs, "").collect()
+    assert all(r["n_chars"] == len(r["text"]) for r in mixed) and mixed[0].__fields__ == docs.columns
+    target = next(r["target"] for r in words_taken(docs).collect() if r["source"] == "a")
+    assert target - 1 <= sum(len(r["text"].split()) for r in mixed if r["source"] == "a") <= target + 1e-6 < 5000
