@@ -43,14 +43,16 @@ def new_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str, layout: dict[str, str] | None = None) -> DataFrame:
     """Write ``df`` once as Parquet in the shared folder and read it back.
 
+    ``layout`` has options of the Parquet writer.
+
     Later steps read the table instead of computing ``df`` again, also after
     executors are lost.
     """
     path = new_path(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.options(**(layout or {})).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
