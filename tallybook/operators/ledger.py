@@ -37,11 +37,12 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.functions.text import MONEY
-from tallybook.operators.order import with_order
+from tallybook.operators.order import order_key
+from tallybook.operators.pieces import LargeClients, decide_in_pieces
 from tallybook.operators.withdrawals import decide_withdrawals
 
 JOURNAL_COLUMNS = [
@@ -65,27 +66,47 @@ JOURNAL_COLUMNS = [
 ]
 
 CONTROL = ("dispute", "resolve", "chargeback")
+OPENING = "opening"  # the type of the journal row that brings a stored account's funds
+
+
+# Order keys of what was stored before the first row: accounts and deposits, then locks.
+_BEFORE, _THEN = -(1 << 63), -(1 << 63) + 1
+ACCOUNT_STATE = ["client", "available", "held", "locked"]
+ID_STATE = ["client", "tx", "deposit_seq", "deposit_amount", "deposit_feed", "disputed", "withdrawal_seq", "withdrawal_amount"]
 
 
 def _zero():
     return F.lit(0).cast(MONEY)
 
 
+def _stored_key(k1: int):
+    return F.struct(F.lit(k1).cast("bigint").alias("k1"), F.lit(0).alias("k2"), F.lit(k1).cast("bigint").alias("seq"))
+
+
 class Ledger:
     """Settlement of a set of valid rows (see :func:`classify.ledger_rows`).
 
     ``hold`` is the withdrawal hold: ``0`` (arrival order), a duration, or
-    ``"end"``. ``sub`` optionally names a bigint column that splits a client's
-    rows into independent books (for example one replay per snapshot day); the
-    book key is then ``(client, sub)``. The attributes are lazily built
-    DataFrames sharing one plan.
+    ``"end"``; ``order`` replaces the order key that follows from it. ``sub`` optionally
+    names a bigint column that splits a client's rows into independent books (for example
+    one replay per snapshot day); the book key is then ``(client, sub)``. ``large`` names
+    clients whose funds check is shared out (see :mod:`tallybook.operators.pieces`).
+
+    A ledger may go on from an earlier one: ``accounts`` (``ACCOUNT_STATE``) has the accounts
+    that are open from the start, one row per client; ``ids`` (``ID_STATE``) has the accepted deposit
+    and withdrawal of each ``(client, tx)``, as far as the rows may refer to them. Both need
+    ``sub`` to be unset. The attributes are lazily built DataFrames sharing one plan.
     """
 
-    def __init__(self, rows: DataFrame, hold=0, sub: str | None = None,
-                 scan_partitions: int | None = None):
+    def __init__(self, rows: DataFrame, hold=0, sub: str | None = None, scan_partitions: int | None = None,
+                 large: LargeClients | None = None, accounts: DataFrame | None = None, ids: DataFrame | None = None,
+                 order: Column | None = None):
         self.hold = hold
         self.scan_partitions = scan_partitions
-        rows = with_order(rows, hold)
+        self.large = large
+        self.opening = accounts
+        self.ids = ids
+        rows = rows.withColumn("ok", order_key(hold) if order is None else order)
         self.rows = rows.withColumn("sub", F.col(sub).cast("bigint") if sub else F.lit(0).cast("bigint"))
         self.book = ["client", "sub"]
 
@@ -93,6 +114,8 @@ class Ledger:
     @cached_property
     def _by_id(self) -> DataFrame:
         r = self.rows
+        if self.ids is not None:
+            r = r.join(self.ids.select(*ID_STATE), ["client", "tx"], "left")
         wt = Window.partitionBy(*self.book, "tx")
         t = F.col("type")
         first_positive = F.min(
@@ -106,6 +129,10 @@ class Ledger:
                 ),
             )
         ).over(wt)
+        if self.ids is not None:
+            known = F.struct(_stored_key(_BEFORE).alias("ok"), F.col("deposit_seq").alias("seq"),
+                             F.col("deposit_amount").cast(r.schema["posted"].dataType).alias("amount"), F.col("deposit_feed").alias("feed_id"))
+            first_positive = F.coalesce(F.when(F.col("deposit_seq").isNotNull(), known), first_positive)
         r = r.withColumn("cand", first_positive)
         r = r.withColumn("repeated", F.count(F.when(t == "withdraw", F.lit(1))).over(wt) > 1)
         r = r.withColumn(
@@ -114,6 +141,8 @@ class Ledger:
         )
         wm = Window.partitionBy(*self.book, "tx", "matched").orderBy("ok")
         prev = F.lag(t).over(wm)
+        if self.ids is not None:
+            prev = F.coalesce(prev, F.when(F.col("disputed"), "dispute"))
         was_open = F.col("matched") & F.coalesce(prev == "dispute", F.lit(False))
         r = r.withColumn("was_open", was_open)
         effective = F.col("matched") & F.when(t == "dispute", ~F.col("was_open")).otherwise(
@@ -127,7 +156,7 @@ class Ledger:
         """``client, sub, open (ok, seq, ts), lock (ok, seq, ts, tx)`` for every book with rows."""
         r = self._by_id
         t = F.col("type")
-        return r.groupBy(*self.book).agg(
+        state = r.groupBy(*self.book).agg(
             F.min(
                 F.when(
                     t == "deposit",
@@ -146,6 +175,15 @@ class Ledger:
                 )
             ).alias("lock"),
         )
+        if self.opening is None:
+            return state
+        known = self.opening.select("client", F.lit(0).cast("bigint").alias("sub"), F.col("locked").alias("was_locked"))
+        nothing = F.lit(None).cast("bigint").alias("seq"), F.lit(None).cast("timestamp").alias("ts")
+        return state.join(known, self.book, "full").select(
+            *self.book,
+            F.when(F.col("was_locked").isNotNull(), F.struct(_stored_key(_BEFORE).alias("ok"), *nothing)).otherwise(F.col("open")).alias("open"),
+            F.when(F.col("was_locked"), F.struct(_stored_key(_THEN).alias("ok"), *nothing, F.lit(None).cast("bigint").alias("tx")))
+            .otherwise(F.col("lock")).alias("lock"))
 
     # -- step 3: outcomes of everything but the funds check ----------------------
     @cached_property
@@ -196,7 +234,8 @@ class Ledger:
             .otherwise(_zero())
         )
         refers = ((t == "deposit") & (F.col("outcome") == "duplicate")) | (t.isin(*CONTROL) & live)
-        return r.select(
+        known = ("withdrawal_seq", "withdrawal_amount") if self.ids is not None else (F.lit(None), F.lit(None))
+        decided = r.select(
             "seq",
             "ts",
             "feed_id",
@@ -215,7 +254,18 @@ class Ledger:
             F.lit(None).cast(MONEY).alias("avail_before"),
             F.lit(None).cast(MONEY).alias("avail_after"),
             "repeated",
+            *[F.col(c).cast(kind).alias(name) if isinstance(c, str) else c.cast(kind).alias(name)
+              for c, kind, name in zip(known, ("bigint", MONEY), ("known_seq", "known_amount"))],
         )
+        return decided if self.opening is None else decided.unionByName(self._opening_rows, allowMissingColumns=True)
+
+    @cached_property
+    def _opening_rows(self) -> DataFrame:
+        """Each stored account as a first row that brings its funds; a locked one has that outcome."""
+        return self.opening.select(
+            "client", F.lit(0).cast("bigint").alias("sub"), F.lit(OPENING).alias("type"), _stored_key(_BEFORE).alias("ok"),
+            F.when(F.col("locked"), "locked").otherwise("applied").alias("outcome"),
+            F.col("available").cast(MONEY).alias("d_available"), F.col("held").cast(MONEY).alias("d_held"), F.lit(False).alias("repeated"))
 
     # -- step 4: withdrawals -----------------------------------------------------
     @cached_property
@@ -230,9 +280,12 @@ class Ledger:
         ).select(
             "client", "sub", "ok", "seq", "tx", "ts", "feed_id", "is_withdrawal",
             F.when(F.col("is_withdrawal"), F.col("posted")).otherwise(F.col("d_available")).alias("delta"),
-            (F.col("is_withdrawal") & F.col("repeated")).alias("repeated"),
+            (F.col("is_withdrawal") & F.col("repeated") & F.col("outcome").isNull() & F.col("known_seq").isNull()).alias("repeated"),
             F.when(F.col("is_withdrawal"), F.col("outcome")).alias("preset"),
+            "known_seq", "known_amount",
         )
+        if self.large:
+            return decide_in_pieces(events, self.large, self.hold)
         return decide_withdrawals(events, self.scan_partitions)
 
     @cached_property
@@ -278,7 +331,8 @@ class Ledger:
         agg = j.groupBy(*self.book).agg(
             F.sum("d_available").alias("available"),
             F.sum("d_held").alias("held"),
-            F.max((F.col("type") == "chargeback") & (F.col("outcome") == "applied")).alias("locked"),
+            F.max(((F.col("type") == "chargeback") & (F.col("outcome") == "applied"))
+                  | ((F.col("type") == OPENING) & (F.col("outcome") == "locked"))).alias("locked"),
         )
         return agg.select(
             *self.book,
@@ -297,4 +351,4 @@ class Ledger:
     def after_opening(self) -> DataFrame:
         """``seq, client, type`` of every row that found an account; needs no funds check."""
         found = F.coalesce(F.col("outcome"), F.lit("")) != "no_account"
-        return self._decided.filter(found).select("seq", "client", "type")
+        return self._decided.filter(found & (F.col("type") != OPENING)).select("seq", "client", "type")

@@ -18,20 +18,39 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ROWS_PER_BUCKET = 1 << 20
+MOST_BUCKETS = 1000
+
+
+def even_cuts(df: DataFrame, column: str, parts: int) -> list[int]:
+    """Values that cut the rows of ``df`` into about ``parts`` equal parts along ``column``."""
+    if parts < 2:
+        return []
+    shares = [i / parts for i in range(1, parts)]
+    cuts = df.agg(F.percentile_approx(column, shares, 10_000)).first()[0]
+    return sorted(set(cuts or []))
+
+
+def bucket_of(value: Column, cuts: list[int]) -> Column:
+    """How many of the ascending ``cuts`` are at or below ``value``, found by halving."""
+
+    def among(low: int, high: int) -> Column:
+        if low == high:
+            return F.lit(low)
+        middle = (low + high) // 2
+        return F.when(value < cuts[middle], among(low, middle)).otherwise(among(middle + 1, high))
+
+    return among(0, len(cuts)).cast("bigint")
 
 
 def seq_buckets(df: DataFrame, order_col: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> Column:
-    """A bucket column along a numeric order column, ~``rows_per_bucket`` rows wide overall.
+    """A bucket column along ``order_col``, about ``rows_per_bucket`` rows of ``df`` wide.
 
-    One small aggregate (count, min, max) sizes the buckets from the data.
+    The cuts are quantiles of ``df``, so a few far-off values do not widen a bucket. The
+    column may be used on any frame that has ``order_col``; size it on a cheap one. There
+    are at most ``MOST_BUCKETS`` buckets.
     """
-    stats = df.agg(F.count(F.lit(1)), F.min(order_col), F.max(order_col)).first()
-    n, lo, hi = stats[0], stats[1], stats[2]
-    if not n or lo is None:
-        return F.lit(0).cast("bigint")
-    buckets = max(1, -(-n // rows_per_bucket))
-    width = max(1, (hi - lo) // buckets + 1)
-    return F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("bigint")
+    parts = min(MOST_BUCKETS, -(-df.count() // rows_per_bucket))
+    return bucket_of(F.col(order_col), even_cuts(df, order_col, parts))
 
 
 def running_totals(

@@ -10,10 +10,13 @@ The scan is kept small and streaming:
 * its input is only the rows that move ``available`` (applied deposits,
   disputes and resolves, already decided by the window logic) plus the
   withdrawals still to decide; everything else was settled before;
-* rows are hash-partitioned by client and sorted inside each partition, then
-  consumed batch by batch through Arrow (``mapInPandas``), carrying only the
-  current client's balance and the ids of withdrawals that occur more than once
-  for that client. A client's rows are never gathered into one collection.
+* rows are hash-partitioned by book and sorted inside each partition, then
+  consumed batch by batch through Arrow, carrying only the current book's
+  balance and the ids of withdrawals that occur more than once in it. A book's
+  rows are never gathered into one collection.
+
+Very large clients are cut into several books first; see
+:mod:`tallybook.operators.pieces`.
 """
 
 from __future__ import annotations
@@ -21,67 +24,45 @@ from __future__ import annotations
 from collections.abc import Iterator
 from decimal import Decimal, getcontext
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-_PASS_THROUGH = [
-    T.StructField("client", T.LongType()),
-    T.StructField("sub", T.LongType()),
-    T.StructField("seq", T.LongType()),
-    T.StructField("tx", T.LongType()),
-    T.StructField("ts", T.TimestampType()),
-    T.StructField("feed_id", T.LongType()),
-    T.StructField("k1", T.LongType()),
-    T.StructField("k2", T.IntegerType()),
-    T.StructField("delta", T.DecimalType(38, 4)),
-]
-SCAN_SCHEMA = T.StructType(
-    _PASS_THROUGH
-    + [
-        T.StructField("outcome", T.StringType()),
-        T.StructField("avail_before", T.DecimalType(38, 4)),
-        T.StructField("avail_after", T.DecimalType(38, 4)),
-        T.StructField("ref_seq", T.LongType()),
-        T.StructField("ref_amount", T.DecimalType(38, 4)),
-    ]
+PASSED = ["client", "sub", "seq", "tx", "ts", "feed_id", "k1", "k2", "delta", "repeated", "known_seq"]
+SCAN_SCHEMA = (
+    "client long, sub long, seq long, tx long, ts timestamp, feed_id long, k1 long, k2 int, delta decimal(38,4), repeated boolean, known_seq long, "
+    "outcome string, avail_before decimal(38,4), avail_after decimal(38,4), ref_seq long, ref_amount decimal(38,4)"
 )
-_PASS_NAMES = [f.name for f in _PASS_THROUGH]
-
+EVENT_COLUMNS = [
+    "client", "sub", "ok", "seq", "tx", "ts", "feed_id", "is_withdrawal", "delta", "repeated", "preset", "known_seq", "known_amount",
+]
 _ZERO = Decimal(0)
 
 
-def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _scan(batches: Iterator) -> Iterator:
+    import pyarrow as pa
+
     getcontext().prec = 50  # the money type has 38 digits, more than the default of 28
+    money = pa.decimal128(38, 4)
     book = None
     avail = _ZERO
     accepted: dict[int, tuple[int, Decimal]] = {}
-    for pdf in batches:
-        outcomes, befores, afters, refs, ref_amounts = [], [], [], [], []
-        cols = (
-            pdf["client"].tolist(),
-            pdf["sub"].tolist(),
-            pdf["is_withdrawal"].tolist(),
-            pdf["delta"].tolist(),
-            pdf["seq"].tolist(),
-            pdf["tx"].tolist(),
-            pdf["repeated"].tolist(),
-            pdf["preset"].tolist(),
-        )
-        for c, sub, is_w, delta, seq, tx, repeated, preset in zip(*cols):
+    read = ("client", "sub", "is_withdrawal", "delta", "seq", "tx", "repeated", "preset", "known_seq", "known_amount")
+    for batch in batches:
+        decided = []
+        for c, sub, is_w, delta, seq, tx, repeated, preset, known, known_amount in zip(*(batch.column(n).to_pylist() for n in read)):
             if (c, sub) != book:
                 book, avail, accepted = (c, sub), _ZERO, {}
             if not is_w:
                 avail += delta
                 continue
             before = avail
-            ref = ref_amount = None
+            ref = (None, None)
             if preset is not None:
                 outcome = preset
+            elif known is not None:
+                outcome, ref = "duplicate", (known, known_amount)
             elif repeated and tx in accepted:
-                outcome = "duplicate"
-                ref, ref_amount = accepted[tx]
+                outcome, ref = "duplicate", accepted[tx]
             elif delta <= 0:
                 outcome = "non_positive"
             elif delta > avail:
@@ -91,50 +72,32 @@ def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 avail -= delta
                 if repeated:
                     accepted[tx] = (seq, delta)
-            outcomes.append(outcome)
-            befores.append(before)
-            afters.append(avail)
-            refs.append(ref)
-            ref_amounts.append(ref_amount)
-        if outcomes:
-            out = pdf.loc[pdf["is_withdrawal"].astype(bool), _PASS_NAMES].reset_index(drop=True)
-            out["outcome"] = outcomes
-            out["avail_before"] = befores
-            out["avail_after"] = afters
-            out["ref_seq"] = pd.Series(refs, dtype="Int64")
-            out["ref_amount"] = ref_amounts
-            yield out
+            decided.append((outcome, before, avail, *ref))
+        if decided:
+            passed = batch.filter(batch.column("is_withdrawal")).select(PASSED)
+            new = [pa.array(values, kind) for values, kind in zip(zip(*decided), (pa.string(), money, money, pa.int64(), money))]
+            yield pa.record_batch([*passed.columns, *new],
+                                  [*PASSED, "outcome", "avail_before", "avail_after", "ref_seq", "ref_amount"])
 
 
 def decide_withdrawals(events: DataFrame, num_partitions: int | None = None) -> DataFrame:
     """Run the ordered scan.
 
-    ``events`` has ``client, sub, ok, seq, tx, ts, feed_id, is_withdrawal, delta,
-    repeated, preset``. A book is one ``(client, sub)``; ``sub`` separates
+    ``events`` has ``EVENT_COLUMNS``. A book is one ``(client, sub)``; ``sub`` separates
     independent replays of the same client (0 when there is one). ``delta`` is
     the change to ``available`` for a non-withdrawal row and the posted amount
     for a withdrawal; ``repeated`` marks withdrawal ids that occur more than once
     in the book (only those need remembering); ``preset`` is an outcome already
-    decided (a locked account), for which the scan only reports the balance.
+    decided (a locked account), for which the scan only reports the balance;
+    ``known_seq`` and ``known_amount`` name the accepted withdrawal with the same id from
+    before the book's first row, if there is one.
 
     Returns one row per withdrawal with its identifying columns, ``k1, k2`` of
     its order key, ``delta`` (its posted amount), ``outcome``, ``avail_before``,
     ``avail_after``, and for a duplicate the accepted row it repeats
     (``ref_seq``, ``ref_amount``).
     """
-    df = events.select(
-        "client",
-        "sub",
-        "ok",
-        "seq",
-        "tx",
-        "ts",
-        "feed_id",
-        "is_withdrawal",
-        "delta",
-        "repeated",
-        "preset",
-    )
+    df = events.select(*EVENT_COLUMNS)
     keys = ["client", "sub"]
     # By the plain keys, the optimizer could drop this shuffle in favour of an earlier
     # join's and then split that one's partitions, and with them a client's rows.
@@ -154,5 +117,7 @@ def decide_withdrawals(events: DataFrame, num_partitions: int | None = None) ->
         F.col("delta").cast("decimal(38,4)").alias("delta"),
         F.coalesce(F.col("repeated"), F.lit(False)).alias("repeated"),
         "preset",
+        "known_seq",
+        F.col("known_amount").cast("decimal(38,4)").alias("known_amount"),
     )
-    return df.mapInPandas(_scan, SCAN_SCHEMA)
+    return df.mapInArrow(_scan, SCAN_SCHEMA)

@@ -17,6 +17,7 @@ from tallybook.operators import classify
 from tallybook.operators.classify import WITHDRAWAL_ALIAS, ledger_rows
 from tallybook.operators.ledger import Ledger
 from tallybook.operators.order import HOLD_END, ONE_DAY, hold_withdrawals as _hold_withdrawals
+from tallybook.operators.pieces import large_clients
 from tallybook.plans import reports
 from tallybook.sources import csv_feed
 from tallybook.sources.tables import read_feed, read_table
@@ -25,8 +26,14 @@ from tallybook.sources.tables import read_feed, read_table
 POINT_IN_TIME_CUTOFF = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
 
 
+def settled(feed: DataFrame) -> Ledger:
+    """The ledger of a raw feed in arrival order."""
+    return Ledger(ledger_rows(feed), large=large_clients(feed))
+
+
 def feed_ledger(spark: SparkSession, folder: str, hold=0, type_aliases=None) -> Ledger:
-    return Ledger(ledger_rows(read_feed(spark, folder), type_aliases), hold=hold)
+    feed = read_feed(spark, folder)
+    return Ledger(ledger_rows(feed, type_aliases), hold=hold, large=large_clients(feed, hold))
 
 
 # -- row-local operators -----------------------------------------------------------
@@ -131,6 +138,12 @@ def apply_withdrawals(spark: SparkSession, folder: str) -> DataFrame:
     return reports.apply_withdrawals(feed_ledger(spark, folder))
 
 
+def ledger_feed_chunked_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """As ``apply_withdrawals``, with every client above a 200th of the feed cut into pieces, however small the feed."""
+    feed = read_feed(spark, folder)
+    return reports.apply_withdrawals(Ledger(ledger_rows(feed), large=large_clients(feed, least=1)))
+
+
 def apply_disputes(spark: SparkSession, folder: str) -> DataFrame:
     return reports.apply_disputes(feed_ledger(spark, folder))
 
@@ -193,24 +206,24 @@ def held_funds_by_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 def transaction_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     raw = read_feed(spark, folder)
-    return reports.transaction_outcomes(raw, Ledger(ledger_rows(raw))).select(
+    return reports.transaction_outcomes(raw, settled(raw)).select(
         "seq", "client", "outcome", "d_available", "d_held"
     )
 
 
 def outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
     raw = read_feed(spark, folder)
-    return reports.outcome_counts(reports.transaction_outcomes(raw, Ledger(ledger_rows(raw))))
+    return reports.outcome_counts(reports.transaction_outcomes(raw, settled(raw)))
 
 
 def daily_flow_totals(spark: SparkSession, folder: str) -> DataFrame:
     raw = read_feed(spark, folder)
-    return reports.daily_flow_totals(reports.transaction_outcomes(raw, Ledger(ledger_rows(raw))))
+    return reports.daily_flow_totals(reports.transaction_outcomes(raw, settled(raw)))
 
 
 def feed_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     raw = read_feed(spark, folder)
-    return reports.feed_quality_report(raw, reports.transaction_outcomes(raw, Ledger(ledger_rows(raw))))
+    return reports.feed_quality_report(raw, reports.transaction_outcomes(raw, settled(raw)))
 
 
 def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -285,18 +298,23 @@ def write_accounts_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_daily_settlement(spark: SparkSession, folder: str, state_root: str | None = None) -> DataFrame:
-    """Settle the feed in daily runs carrying state forward (see ``plans.incremental``).
+    """Settle the feed in one run per day of arrival, carrying state forward (see ``plans.incremental``).
 
-    ``state_root`` holds the versioned state; by default a new folder under the
-    session's ``spark.checkpoint.dir``.
+    ``state_root`` holds the state; by default a new folder under the session's
+    ``spark.checkpoint.dir``.
     """
-    import uuid
-
     from tallybook.plans.incremental import settle_daily
-    from tallybook.session import checkpoint_dir
+    from tallybook.session import new_path
+
+    return settle_daily(spark, read_feed(spark, folder), read_table(spark, folder, "feed_arrivals"),
+                        state_root or new_path(spark, "daily-settlement"))
+
+
+def roll_forward_account_book(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored account book with the whole feed applied on top."""
+    from tallybook.plans.incremental import roll_forward
 
-    root = state_root or f"{checkpoint_dir(spark).rstrip('/')}/daily-settlement-{uuid.uuid4().hex}"
-    return settle_daily(spark, read_feed(spark, folder), root)
+    return roll_forward(read_table(spark, folder, "account_book"), read_feed(spark, folder))
 
 
 # -- jobs that persist their result ------------------------------------------------------

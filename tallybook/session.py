@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every ledger job needs, whatever the cluster: UTC day boundaries,
 # adaptive execution (runtime broadcast of measured-small sides, skewed-join
@@ -54,3 +57,24 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     spark.conf.set("spark.checkpoint.dir", fallback)
     spark.sparkContext.setCheckpointDir(fallback)
     return fallback
+
+
+def new_path(spark: SparkSession, label: str) -> str:
+    """A path that nothing else uses, in the folder that all executors share.
+
+    Only a local session that names no checkpoint folder gets a temporary one.
+    """
+    local = spark.sparkContext.master.startswith("local")
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    folder = checkpoint_dir(spark, None if named or not local else tempfile.mkdtemp(prefix="tallybook-"))
+    return f"{folder.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a new table in the shared folder and read it back.
+
+    What builds on it neither computes ``df`` again nor loses it with an executor.
+    """
+    path = new_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
