@@ -357,21 +357,44 @@ def write_upserted_account_book(spark: SparkSession, folder: str, book_root: str
     return write_versioned(merged, book_root)
 
 
-def settle_delivered_files(spark: SparkSession, folder: str, out: str) -> DataFrame:
-    """The command-line job over every delivered file: check, settle alone, write.
+def settle_csv_folder(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Settle every CSV file below ``folder`` alone and write its accounts CSV below ``out``.
 
-    Writes one accounts CSV per accepted file under ``out`` and returns the
-    rejected files with their reason; the run goes on past rejected files.
+    Files that break the rules are listed in ``out/rejected`` with the reason; the run goes
+    on without them. Returns the written lines (see ``csv_feed.settle_files``).
     """
-    lines = _lines(spark, folder)
-    csv_feed.write_settled_files(csv_feed.settle_feed_csv(lines), out)
-    return csv_feed.rejected_files(lines)
+    csv_feed.settle_files(csv_feed.lines_from_folder(spark, folder), out)
+    return csv_feed.read_account_files(spark, out)
+
+
+def settle_delivered_files(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """As ``settle_csv_folder``, for the stored table of delivered lines."""
+    csv_feed.settle_files(_lines(spark, folder), out)
+    return csv_feed.read_account_files(spark, out)
+
+
+def settle_merged_files(spark: SparkSession, folder: str, out: str) -> None:
+    """Write the accounts of all accepted files together (``out/accounts``) and the rejected files."""
+    from tallybook.sources.sinks import write_table
 
+    write_table(multi_feed_settlement(spark, folder), f"{out}/accounts")
+    write_table(csv_feed.rejected_files(_lines(spark, folder)), f"{out}/rejected")
+
+
+def write_accounts_report(spark: SparkSession, folder: str, out: str) -> None:
+    """Write the settled accounts of the feed as one CSV folder with one header line."""
+    csv_feed.write_accounts_csv(account_balances(spark, folder), out)
+
+
+def ingest_delivered_files(spark: SparkSession, folder: str, report: str) -> DataFrame:
+    """The data lines of all files that may be read; files with invalid keys fail.
+
+    Every invalid key is written to the new table ``report``, with the line and the reason.
+    """
+    from tallybook.sources.sinks import write_table
 
-def ingest_delivered_files(spark: SparkSession, folder: str, narrow: bool = True) -> DataFrame:
-    """Scan delivered files, failing with the key report when any key is invalid."""
     lines = _lines(spark, folder)
-    csv_feed.assert_keys(lines, narrow=narrow)
+    write_table(csv_feed.enforce_keys(lines, narrow=True), report)
     return csv_feed.scan_transactions_csv(lines)
 
 

@@ -30,13 +30,25 @@ def test_snapshots_written_by_day(spark, data_dir):
     assert any(name.startswith("day=") for name in os.listdir(out))
 
 
-def test_ingestion_fails_on_bad_keys(spark, data_dir):
-    with pytest.raises(csv_feed.KeyViolation):
-        jobs.ingest_delivered_files(spark, os.path.join(data_dir, "sf0.01")).count()
-
-
-def test_settle_delivered_files_reports_rejections(spark, data_dir):
-    out = os.path.join(tempfile.mkdtemp(prefix="tallybook-files-"), "accounts")
-    rejected = jobs.settle_delivered_files(spark, os.path.join(data_dir, "sf0.01"), out)
-    assert rejected.filter(F.col("reason").isNull()).count() == 0
-    assert rejected.count() > 0 and any(n.startswith("file=") for n in os.listdir(out))
+def test_files_with_bad_keys_fail_with_a_whole_report(spark, data_dir):
+    folder, report = os.path.join(data_dir, "sf0.01"), os.path.join(tempfile.mkdtemp(prefix="tallybook-keys-"), "keys")
+    scanned = jobs.ingest_delivered_files(spark, folder, report)
+    keys = spark.read.parquet(report)
+    assert keys.exceptAll(jobs.enforce_keys_narrow(spark, folder)).isEmpty() and keys.count() == jobs.enforce_keys_narrow(spark, folder).count() > 0
+    assert scanned.join(keys, "file_path", "left_semi").isEmpty() and not scanned.isEmpty()
+
+
+def test_merged_accounts_and_rejections_are_written(spark, data_dir):
+    folder, out = os.path.join(data_dir, "sf0.01"), os.path.join(tempfile.mkdtemp(prefix="tallybook-merged-"), "out")
+    jobs.settle_merged_files(spark, folder, out)
+    assert spark.read.parquet(f"{out}/accounts").exceptAll(jobs.multi_feed_settlement(spark, folder)).isEmpty()
+    assert spark.read.parquet(f"{out}/rejected").filter(F.col("reason").isNull()).isEmpty()
+
+
+def test_accounts_report_has_one_header(spark, data_dir):
+    out = os.path.join(tempfile.mkdtemp(prefix="tallybook-report-"), "out")
+    jobs.write_accounts_report(spark, os.path.join(data_dir, "sf0.001"), out)
+    accounts = jobs.account_balances(spark, os.path.join(data_dir, "sf0.001"))
+    assert spark.read.text(out).filter(F.col("value") == csv_feed.ACCOUNTS_HEADER).count() == 1
+    back = csv_feed.read_accounts_csv(spark, out)
+    assert back.exceptAll(accounts).isEmpty() and back.count() == accounts.count()
