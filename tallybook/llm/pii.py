@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
+ROWS_AT_ONCE = 256  # so that changed texts do not pile up
 BASE_KINDS = ("email", "ip", "card", "phone")
 MORE_KINDS = ("account", "address", "login", "secret")
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -154,15 +155,16 @@ def redact_personal_data(docs: DataFrame) -> DataFrame:
 
         automaton = anchors()
         for batch in batches:
-            out = []
-            for value in batch.column("text"):
-                text, at, parts = value.as_py(), 0, []
-                for start, end, kind in sorted((s, -e, k) for k, found in find_spans(text or "", automaton).items() for s, e in found):
-                    if start >= at:
-                        parts += [text[at:start], f"[{kind}]"]
-                    at = max(at, -end)  # what overlaps an earlier find goes with it
-                out.append("".join([*parts, text[at:]]) if parts else text)
-            yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(out, pa.string()))
+            for first in range(0, batch.num_rows, ROWS_AT_ONCE):
+                some, out = batch.slice(first, ROWS_AT_ONCE), []
+                for value in some.column("text"):
+                    text, at, parts = value.as_py(), 0, []
+                    for start, end, kind in sorted((s, -e, k) for k, found in find_spans(text or "", automaton).items() for s, e in found):
+                        if start >= at:
+                            parts += [text[at:start], f"[{kind}]"]
+                        at = max(at, -end)  # what overlaps an earlier find goes with it
+                    out.append("".join([*parts, text[at:]]) if parts else text)
+                yield some.set_column(some.schema.get_field_index("text"), "text", pa.array(out, pa.string()))
 
     return docs.mapInArrow(redact, docs.schema)
 

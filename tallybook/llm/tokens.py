@@ -17,7 +17,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 from pyspark import Broadcast, SparkContext
 
-MEMO_WORDS = 1_000_000
+MEMO_WORDS = 600_000
 # A Latin word and at most one full stop or comma, in UTF-8.
 PLAIN_WORD = re.compile(rb"((?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+)([.,]?)").fullmatch
 LATIN_LETTERS = [chr(c) for c in range(0xC0, 0x100) if c not in (0xD7, 0xF7)]

@@ -142,8 +142,11 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, texts: int = TRAINING_TEX
     return dict(zip(voters, weights[:-1].tolist())), float(weights[-1])
 
 
-def score_toxicity(docs: DataFrame, model: tuple[dict[str, float], float]) -> DataFrame:
-    """Add ``score`` (0 to 1) to every row from its whole ``text``; a null text counts as empty."""
+def score_toxicity(docs: DataFrame, model: tuple[dict[str, float], float], name: str = "score") -> DataFrame:
+    """Add a score (0 to 1) named ``name`` to every row from its whole ``text``; a null text counts as empty.
+
+    A column that has the name already is replaced.
+    """
     weights, intercept = model
 
     def score(batches: Iterator) -> Iterator:
@@ -152,10 +155,10 @@ def score_toxicity(docs: DataFrame, model: tuple[dict[str, float], float]) -> Da
         for batch in batches:
             logits = np.array([intercept + sum(map(weights.__getitem__, weights.keys() & features(t))) for t in texts_of(batch)])
             scores = pa.array(1 / (1 + np.exp(-np.clip(logits, -30, 30))), pa.float64())
-            yield pa.record_batch([*batch.columns, scores], [*batch.schema.names, "score"])
+            yield pa.record_batch([*batch.columns, scores], [*batch.schema.names, name])
 
-    docs = docs.drop("score")
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema) + ", score double"
+    docs = docs.drop(name)
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema) + f", `{name}` double"
     return docs.mapInArrow(score, schema)
 
 

@@ -7,6 +7,7 @@ import re
 import numpy as np
 import pytest
 
+from tallybook.llm import near_duplicates as near_duplicates_module
 from tallybook.llm.near_duplicates import near_duplicates
 from tallybook.llm.near_vectors import near_vectors
 
@@ -38,8 +39,11 @@ def brute_force(rows, n, percent):
     return {i: (len(sets[i]), label[i]) for i in sets}
 
 
-@pytest.mark.parametrize("n,percent", [(4, 85), (5, 80)])
-def test_groups_equal_brute_force(spark, n, percent):
+@pytest.mark.parametrize("n,percent,block", [(4, 85, None), (5, 80, None), (5, 80, 300)])
+def test_groups_equal_brute_force(spark, monkeypatch, n, percent, block):
+    if block:  # clusters fill several blocks
+        monkeypatch.setattr(near_duplicates_module, "BLOCK_NGRAMS", block)
+        monkeypatch.setattr(near_duplicates_module, "BLOCK_DOCS", 6)
     draw = random.Random(n)
     word = [f"w{i}" for i in range(300)]
     passage = " ".join(draw.choices(word, k=25))  # quoted by many documents
