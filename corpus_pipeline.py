@@ -25,14 +25,19 @@ def recounted(docs: DataFrame) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents that the classifier, trained on ``labels``, finds toxic."""
     model = train_toxicity(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return score_toxicity(docs, model).where("score < 0.5").drop("score")
+    return score_toxicity(docs, model, name="_toxicity").where("_toxicity < 0.5").drop("_toxicity")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = near_duplicates(docs)
+    """Keep the document with the smallest id of each group of near duplicates, and one row of it."""
+    groups = stored(near_duplicates(docs), "groups")
     others = stored(groups.where("doc_id <> component_id").select("doc_id").distinct(), "duplicates")
-    return docs.join(sized(others), "doc_id", "left_anti").select(docs.columns)
+    repeated = stored(groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
+    kept = docs.join(sized(others), "doc_id", "left_anti").select(docs.columns)
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(sized(repeated), "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
+    return kept.join(sized(repeated), "doc_id", "left_anti").select(docs.columns).unionByName(once)
 
 
 def redact(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
