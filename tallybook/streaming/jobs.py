@@ -1,13 +1,13 @@
 """Structured Streaming jobs over a live transaction feed.
 
-Three queries, each with its own checkpoint:
+Two queries, each with its own checkpoint:
 
 * :func:`start_classifier` validates rows as they arrive (stateless) and writes
   kept rows and quarantined rows;
 * :func:`start_ledger` settles them with the stateful processor and writes the
-  journal, the accounts, lock alerts and dispute changes;
-* :func:`start_outcome_counts` keeps running counts by kind and outcome from
-  the journal and the quarantine, in update mode.
+  journal, the accounts, lock alerts and dispute changes.
+
+Both also write how many rows of each kind and outcome a batch had.
 
 Every sink is written through ``foreachBatch`` into a folder partitioned by
 ``batch_id``, replacing that batch's partition on a retry, so a batch replayed
@@ -32,6 +32,17 @@ from tallybook.streaming.processor import EVENT_SCHEMA, STATE_SCHEMA, make_proce
 
 # How long rows wait for earlier ones. Rows that come later still count (see accounts_view).
 DEFAULT_LATENESS = dt.timedelta(days=7)
+LOGS = {
+    "transactions": "seq long, ts timestamp, client long, tx long, type string, amount decimal(38,10)",
+    "quarantine": "seq long, client long, type string, amount string, reason string",
+    "skipped_counts": "type string, outcome string, rows long",
+    "journal": "seq long, client long, tx long, ts timestamp, type string, outcome string, d_available decimal(38,4), d_held decimal(38,4), "
+               "available decimal(38,4), held decimal(38,4), locked boolean, posted decimal(38,4)",
+    "journal_counts": "type string, outcome string, rows long",
+    "accounts": "client long, available decimal(38,4), held decimal(38,4), locked boolean, late long",
+    "locks": "client long, lock_seq long, lock_ts timestamp, lock_tx long",
+    "disputes": "client long, tx long, amount decimal(38,4), disputed_seq long, open boolean, at_seq long",
+}
 # A row with this arrival number only carries event time forward (see end_of_input_row).
 MARKER_SEQ = (1 << 63) - 1
 
@@ -101,6 +112,8 @@ def start_classifier(raw: DataFrame, root: str, checkpoint: str, available_now:
         "quarantine": lambda b: b.filter(F.col("reason").isNotNull()).select(
             "seq", "client", "type", "amount", "reason"
         ),
+        "skipped_counts": lambda b: b.filter(F.col("reason").isNotNull()).groupBy(
+            F.lit(None).cast("string").alias("type"), F.col("reason").alias("outcome")).agg(F.count(F.lit(1)).alias("rows")),
     }
     return _start(classify_stream(raw), _batch_writer(tables, root), checkpoint, available_now, "classifier")
 
@@ -134,6 +147,7 @@ def start_ledger(raw: DataFrame, root: str, checkpoint: str, hold=0,
             "seq", "client", "tx", "ts", "type", "outcome", "d_available", "d_held",
             "available", "held", "locked", "posted",
         ),
+        "journal_counts": lambda b: b.filter(kind == "row").groupBy("type", "outcome").agg(F.count(F.lit(1)).alias("rows")),
         "accounts": lambda b: b.filter(kind == "account").select("client", "available", "held", "locked", "late"),
         "locks": lambda b: b.filter(kind == "lock").select(
             "client", F.col("seq").alias("lock_seq"), F.col("ts").alias("lock_ts"), F.col("tx").alias("lock_tx")
@@ -146,28 +160,9 @@ def start_ledger(raw: DataFrame, root: str, checkpoint: str, hold=0,
                   one_batch=bool(hold_micros(hold)))
 
 
-def start_outcome_counts(spark: SparkSession, root: str, checkpoint: str,
-                         available_now: bool = True) -> StreamingQuery:
-    """Running counts by (type, outcome) from the journal and quarantine logs, update mode."""
-    journal = spark.readStream.schema(_log_schema(spark, f"{root}/journal")).parquet(f"{root}/journal")
-    quarantine = spark.readStream.schema(_log_schema(spark, f"{root}/quarantine")).parquet(f"{root}/quarantine")
-    rows = journal.select("type", "outcome").unionByName(
-        quarantine.select(F.lit(None).cast("string").alias("type"), F.col("reason").alias("outcome"))
-    )
-    counts = rows.groupBy("type", "outcome").agg(F.count(F.lit(1)).alias("rows"))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("batch_id").parquet(f"{root}/outcome_counts")
-
-    w = counts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-    return w.queryName("outcome_counts").start()
-
-
-def _log_schema(spark: SparkSession, path: str):
-    return spark.read.parquet(path).schema
+def _log(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """A batch log, which has no files yet if no batch had a row for it."""
+    return spark.read.schema(f"{LOGS[table]}, batch_id long").parquet(f"{root}/{table}")
 
 
 # -- current tables from the batch logs -------------------------------------------------------
@@ -184,11 +179,11 @@ def accounts_view(spark: SparkSession, root: str, hold=0) -> DataFrame:
     Clients with late rows are settled again from their journal, under the ``hold``
     of the stream.
     """
-    a = _latest(spark.read.parquet(f"{root}/accounts"), ["client"], ["batch_id"])
+    a = _latest(_log(spark, root, "accounts"), ["client"], ["batch_id"])
     in_order = a.filter(F.col("late") == 0).select(
         "client", "available", "held", (F.col("available") + F.col("held")).cast(MONEY).alias("total"), "locked"
     )
-    rows = spark.read.parquet(f"{root}/journal").join(a.filter(F.col("late") > 0), "client", "left_semi").select(
+    rows = _log(spark, root, "journal").join(a.filter(F.col("late") > 0), "client", "left_semi").select(
         "seq", "ts", F.lit(None).cast("bigint").alias("feed_id"), "client", "tx", "type", "posted"
     )
     return in_order.unionByName(Ledger(rows, hold).accounts)
@@ -196,27 +191,28 @@ def accounts_view(spark: SparkSession, root: str, hold=0) -> DataFrame:
 
 def late_rows_count(spark: SparkSession, root: str) -> DataFrame:
     """How many rows came after their proper place had passed."""
-    a = _latest(spark.read.parquet(f"{root}/accounts"), ["client"], ["batch_id"])
+    a = _latest(_log(spark, root, "accounts"), ["client"], ["batch_id"])
     return a.agg(F.sum("late").alias("late_rows"))
 
 
 def open_disputes_view(spark: SparkSession, root: str) -> DataFrame:
-    d = _latest(spark.read.parquet(f"{root}/disputes"), ["client", "tx"], ["batch_id", "at_seq"])
+    d = _latest(_log(spark, root, "disputes"), ["client", "tx"], ["batch_id", "at_seq"])
     return d.filter(F.col("open")).select("client", "tx", "amount", "disputed_seq")
 
 
 def lock_alerts_view(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/locks").drop("batch_id")
+    return _log(spark, root, "locks").drop("batch_id")
 
 
 def transactions_view(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/transactions").drop("batch_id")
+    return _log(spark, root, "transactions").drop("batch_id")
 
 
 def quarantine_view(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/quarantine").drop("batch_id")
+    return _log(spark, root, "quarantine").drop("batch_id")
 
 
 def outcome_counts_view(spark: SparkSession, root: str) -> DataFrame:
-    c = _latest(spark.read.parquet(f"{root}/outcome_counts"), ["type", "outcome"], ["batch_id"])
-    return c.select("type", "outcome", "rows")
+    """Rows by type and outcome so far. Each batch keeps its own counts, so a retried one counts once."""
+    counts = _log(spark, root, "journal_counts").unionByName(_log(spark, root, "skipped_counts"))
+    return counts.groupBy("type", "outcome").agg(F.sum("rows").alias("rows"))
