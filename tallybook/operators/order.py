@@ -78,7 +78,7 @@ def hold_withdrawals(rows: DataFrame, hold=ONE_DAY, rows_per_bucket: int | None
     lead = "k1" if hold_micros(hold) else "seq"
     kwargs = {} if rows_per_bucket is None else {"rows_per_bucket": rows_per_bucket}
     bucket = seq_buckets(o, lead, **kwargs)
-    if hold_micros(hold) is None:
+    if hold_micros(hold) is None and bucket is not None:
         bucket = F.col("k1") * F.lit(1 << 32) + bucket
     r = running_totals(o, ["client"], ["k1", "k2", "seq"], bucket, sums=["one"])
     return r.select("seq", "client", F.col("run_one").alias("pos"))

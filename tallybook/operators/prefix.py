@@ -42,33 +42,38 @@ def bucket_of(value: Column, cuts: list[int]) -> Column:
     return among(0, len(cuts)).cast("bigint")
 
 
-def seq_buckets(df: DataFrame, order_col: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> Column:
+def seq_buckets(df: DataFrame, order_col: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> Column | None:
     """A bucket column along ``order_col``, about ``rows_per_bucket`` rows of ``df`` wide.
 
     The cuts are quantiles of ``df``, so a few far-off values do not widen a bucket. The
     column may be used on any frame that has ``order_col``; size it on a cheap one. There
-    are at most ``MOST_BUCKETS`` buckets.
+    are at most ``MOST_BUCKETS`` buckets. None if the rows fit into one.
     """
     parts = min(MOST_BUCKETS, -(-df.count() // rows_per_bucket))
-    return bucket_of(F.col(order_col), even_cuts(df, order_col, parts))
+    return bucket_of(F.col(order_col), even_cuts(df, order_col, parts)) if parts > 1 else None
 
 
 def running_totals(
     df: DataFrame,
     keys: list[str],
     order: str | list[str],
-    bucket: Column,
+    bucket: Column | None,
     sums: list[str] = (),
     maxes: list[str] = (),
     inclusive: bool = True,
 ) -> DataFrame:
     """Add ``run_<c>`` (running sum) and ``runmax_<c>`` (running max) per key.
 
-    ``bucket`` must be non-decreasing along ``order`` within a key. With
+    ``bucket`` must be non-decreasing along ``order`` within a key; None stands for a single
+    bucket, which needs one window and reads ``df`` once instead of twice. With
     ``inclusive`` the current row counts; otherwise only strictly earlier rows do
     (and the result is null when there are none).
     """
     order_cols = [order] if isinstance(order, str) else list(order)
+    if bucket is None:
+        until = Window.partitionBy(*keys).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
+        return df.withColumns({f"run_{c}": F.sum(c).over(until).cast(df.schema[c].dataType) for c in sums}
+                              | {f"runmax_{c}": F.max(c).over(until) for c in maxes})
     b = df.withColumn("_bucket", bucket)
     per_bucket = b.groupBy(*keys, "_bucket").agg(
         *[F.sum(c).alias(f"_bs_{c}") for c in sums],

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from tallybook.functions.text import MONEY
 from tallybook.operators.classify import annotate, ledger_rows
 from tallybook.operators.ledger import CONTROL, Ledger
-from tallybook.operators.order import ONE_DAY
 from tallybook.operators.prefix import running_totals, seq_buckets
+from tallybook.session import stored
 
 ACCOUNT_COLUMNS = ["client", "available", "held", "total", "locked"]
 
@@ -225,10 +225,11 @@ def running_balances(ledger: Ledger, rows_per_bucket: int | None = None) -> Data
     )
     j = j.withColumn("_k1", F.col("ok.k1")).withColumn("_k2", F.col("ok.k2"))
     kwargs = {} if rows_per_bucket is None else {"rows_per_bucket": rows_per_bucket}
-    if ledger.hold in (0, None):
-        bucket = seq_buckets(j, "seq", **kwargs)
-    else:
-        bucket = F.col("_k1")
+    # The buckets are sized on the ledger's input, which costs no settlement.
+    place = "seq" if ledger.hold in (0, None) else "_k1"
+    bucket = seq_buckets(ledger.rows.select("seq", F.col("ok.k1").alias("_k1")), place, **kwargs)
+    if bucket is not None:
+        j = stored(j, "journal")  # it is read twice below
     r = running_totals(
         j, ["client", "sub"], ["_k1", "_k2", "seq"], bucket,
         sums=["d_available", "d_held"], maxes=["_lock"],
@@ -256,21 +257,19 @@ def top_clients_by_total(accounts: DataFrame, n: int = 100) -> DataFrame:
 
 
 def locked_account_report(ledger: Ledger) -> DataFrame:
-    j = ledger.journal
-    per_client = j.groupBy("client").agg(
-        F.sum(
-            F.when((F.col("type") == "chargeback") & (F.col("outcome") == "applied"), F.col("ref_amount"))
-        ).cast(MONEY).alias("charged_back"),
-        F.count(
-            F.when(F.col("type").isin("deposit", "withdraw") & (F.col("outcome") == "locked"), F.lit(1))
-        ).alias("refused_after_lock"),
+    """Every locked account with its book and what happened around its lock, from one pass over the journal."""
+    kind, outcome = F.col("type"), F.col("outcome")
+    charged_back = (kind == "chargeback") & (outcome == "applied")
+    per_client = ledger.journal.groupBy("client").agg(
+        F.sum("d_available").cast(MONEY).alias("available"),
+        F.sum("d_held").cast(MONEY).alias("held"),
+        F.sum(F.when(charged_back, F.col("ref_amount"))).cast(MONEY).alias("charged_back"),
+        F.count(F.when(kind.isin("deposit", "withdraw") & (outcome == "locked"), F.lit(1))).alias("refused_after_lock"),
     )
-    locks = ledger.client_state.filter(F.col("lock").isNotNull()).select(
-        "client", F.col("lock.ts").alias("lock_ts")
-    )
-    acc = ledger.accounts.filter(F.col("locked"))
-    return acc.join(locks, "client").join(per_client, "client").select(
-        "client", "lock_ts", "available", "held", "total", "charged_back", "refused_after_lock"
+    locks = ledger.client_state.filter(F.col("lock").isNotNull()).select("client", F.col("lock.ts").alias("lock_ts"))
+    return per_client.join(locks, "client").select(
+        "client", "lock_ts", "available", "held", (F.col("available") + F.col("held")).cast(MONEY).alias("total"),
+        "charged_back", "refused_after_lock"
     )
 
 
@@ -512,5 +511,3 @@ def assert_ledger_invariants(violations: DataFrame) -> None:
     if bad:
         raise AssertionError(f"ledger invariants violated, e.g. {[r.asDict() for r in bad]}")
 
-
-HOLD_DAY = ONE_DAY
