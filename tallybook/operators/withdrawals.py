@@ -21,8 +21,9 @@ Very large clients are cut into several books first; see
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from decimal import Decimal, getcontext
+from itertools import repeat
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +39,15 @@ EVENT_COLUMNS = [
 _ZERO = Decimal(0)
 
 
+def _values(column) -> Iterable:
+    """The values of an Arrow column as Python objects, converted as a whole where that is exact."""
+    if column.null_count == len(column):
+        return repeat(None, len(column))
+    if column.null_count and column.type == "int64":
+        return column.to_pylist()  # as a whole, it would pass through floating point
+    return column.to_pandas().tolist()
+
+
 def _scan(batches: Iterator) -> Iterator:
     import pyarrow as pa
 
@@ -49,7 +59,7 @@ def _scan(batches: Iterator) -> Iterator:
     read = ("client", "sub", "is_withdrawal", "delta", "seq", "tx", "repeated", "preset", "known_seq", "known_amount")
     for batch in batches:
         decided = []
-        for c, sub, is_w, delta, seq, tx, repeated, preset, known, known_amount in zip(*(batch.column(n).to_pylist() for n in read)):
+        for c, sub, is_w, delta, seq, tx, repeated, preset, known, known_amount in zip(*(_values(batch.column(n)) for n in read)):
             if (c, sub) != book:
                 book, avail, accepted = (c, sub), _ZERO, {}
             if not is_w:
