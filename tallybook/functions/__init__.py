@@ -1,31 +1 @@
-"""Scalar column expressions: text trimming, amount parsing and posting."""
-
-from tallybook.functions.text import (
-    CONTROL_KINDS,
-    KINDS,
-    MONEY,
-    PRECISE,
-    amount_is_valid,
-    money_text,
-    normalise_type,
-    parse_amount,
-    round_half_even_amount,
-    truncate_amount,
-    type_is_valid,
-    unicode_trim,
-)
-
-__all__ = [
-    "CONTROL_KINDS",
-    "KINDS",
-    "MONEY",
-    "PRECISE",
-    "amount_is_valid",
-    "money_text",
-    "normalise_type",
-    "parse_amount",
-    "round_half_even_amount",
-    "truncate_amount",
-    "type_is_valid",
-    "unicode_trim",
-]
+"""Column expressions over feed text."""
