@@ -128,7 +128,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """Finds in every whole text, as counts by kind and as ``kind:start:end`` lists.
 
     Uses ``doc_id`` and ``text``; a null text is empty. Positions count code points
-    and ends are exclusive. ``base_sha256`` is over the list of the first four kinds.
+    and ends are exclusive. ``base_sha256`` is over the list of the first four kinds;
+    ``n_spans`` counts the finds of all kinds.
     """
 
     def find(batches: Iterator) -> Iterator:
@@ -140,11 +141,12 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
             counts = [pa.array([len(s[kind]) for s in found], pa.int64()) for kind in BASE_KINDS]
             digests = [hashlib.sha256(listed(s, BASE_KINDS).encode()).hexdigest() for s in found]
             yield pa.record_batch([batch.column("doc_id"), *counts, pa.array(digests, pa.string()),
-                                   pa.array([listed(s, BASE_KINDS + MORE_KINDS) for s in found], pa.string())],
-                                  ["doc_id", *(f"n_{kind}" for kind in BASE_KINDS), "base_sha256", "spans"])
+                                   pa.array([listed(s, BASE_KINDS + MORE_KINDS) for s in found], pa.string()),
+                                   pa.array([sum(map(len, s.values())) for s in found], pa.int64())],
+                                  ["doc_id", *(f"n_{kind}" for kind in BASE_KINDS), "base_sha256", "spans", "n_spans"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        find, "doc_id long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string")
+        find, "doc_id long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string, n_spans long")
 
 
 def redact_personal_data(docs: DataFrame) -> DataFrame:

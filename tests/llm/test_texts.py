@@ -119,6 +119,7 @@ def test_personal_data_is_listed_and_redacted(spark):
     rows = sorted(find_personal_data(docs).collect(), key=lambda r: r["doc_id"])
     assert [(r["doc_id"], r["n_email"]) for r in rows] == [(1, 2), (2, 0), (3, 0), (3, 0)]  # the login reads as an address too
     assert {s.split(":")[0] for s in rows[0]["spans"].split(",")} == {"email", "account", "address", "login", "secret"}
+    assert [r["n_spans"] for r in rows] == [len(r["spans"].split(",")) if r["spans"] else 0 for r in rows]
     assert rows[1]["base_sha256"] == "e3b0c44298fc1c149afbf4c8996fb92427ae41e4649b934ca495991b7852b855"
     out = {r["doc_id"]: r["text"] for r in redact_personal_data(docs).collect()}
     assert out[2] is None and "jo@" not in out[1] and "hunter2" not in out[1] and out[1].startswith("Mail [email], IBAN: [account]")
