@@ -9,8 +9,12 @@ the digest of everything up to its end, so no task holds a whole record.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
+import re
 from collections.abc import Iterator
+from typing import BinaryIO
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +24,7 @@ from tallybook.llm.common import new_path, sized, stored
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 CRLF = "\r\n"
 CHUNK_BYTES = 1 << 20
+LINE_BYTES = 1 << 26  # a longer header line is not WARC
 CHUNKS = ("record_id string, record_type string, refers_to string, uri string, chunk_no int, data binary, "
           "payload_bytes long, payload_digest string, is_last boolean")
 
@@ -47,7 +52,9 @@ def write_warc(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
     """Write ``page_id``, ``url``, ``html`` rows as gzipped WARC 1.1 files in a new folder.
 
     A null payload is empty. Line breaks in a URL are dropped; a null URL gives no
-    target field. Other columns are ignored.
+    target field. Other columns are ignored. Rows that repeat a ``page_id`` are records of
+    their own with the same record id; if they repeat its payload too, all of them hold it
+    or all refer to the same page. A table without rows gives archives without records.
     """
     repeats = sized(stored(repeated_payloads(pages, least_bytes), "revisits"))
     html = F.coalesce("html", F.lit(""))
@@ -67,7 +74,7 @@ def write_warc(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
         F.lit("WARC/1.1" + CRLF),
         field("WARC-Type", F.when(F.col("refers_to").isNull(), "response").otherwise("revisit")),
         field("WARC-Record-ID", name("page_id")),
-        field("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        field("WARC-Date", F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         field("WARC-Target-URI", F.regexp_replace("url", "[\r\n]", "")),
         field("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest")),
         field("WARC-Refers-To", name("refers_to")),
@@ -80,47 +87,52 @@ def write_warc(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
     rows.select(F.concat(head, http, body).alias("value")).write.options(compression="gzip", lineSep=CRLF * 2).text(path)
 
 
-class Record:
-    """The record being read: takes its block piece by piece, gives finished chunks."""
+def header_fields(archive: BinaryIO, size: int | None = None) -> tuple[dict[str, str], int]:
+    """The fields up to the next empty line, with lower-case names, and the bytes read.
 
-    def __init__(self, head: list[bytes], chunk_bytes: int):
-        self.fields = fields_of(head[1:])
-        self.left = int(self.fields.get("content-length", 0))
-        self.chunk_bytes = chunk_bytes
-        self.http: list[bytes] | None = [] if self.fields.get("content-type", "").startswith("application/http") else None
-        self.declared = None
-        self.digest, self.size, self.chunk_no, self.held = hashlib.sha1(), 0, 0, bytearray()
-
-    def add(self, part: bytes) -> Iterator[tuple]:
-        self.left -= len(part)
-        if self.http is not None:  # still in the response's own header
-            if part.strip():
-                self.http.append(part)
-            else:
-                self.declared, self.http = fields_of(self.http[1:]).get("content-length"), None
+    The first line, which has the version or status, is no field. At most ``size`` bytes are read.
+    """
+    lines, read = [], 0
+    while size is None or read < size:
+        line = archive.readline(LINE_BYTES if size is None else min(LINE_BYTES, size - read))
+        read += len(line)
+        if not line.strip() and (lines or not line or size is not None):
+            break
+        if len(line) == LINE_BYTES:
+            raise ValueError(f"a header line has over {LINE_BYTES} bytes")
+        if line.strip():
+            lines.append(line.decode("utf-8", "replace"))
+    pairs = (line.partition(":") for line in lines[1:])
+    return {key.strip().lower(): value.strip() for key, _, value in pairs}, read
+
+
+def chunks_of(archive: BinaryIO, chunk_bytes: int) -> Iterator[tuple]:
+    """The rows of ``CHUNKS`` of an unpacked archive, read one chunk at a time."""
+    while True:
+        fields, _ = header_fields(archive)
+        if not fields:
             return
-        self.held += part
-        while len(self.held) > self.chunk_bytes:
-            yield self.chunk(self.chunk_bytes, False)
-
-    def chunk(self, size: int, last: bool) -> tuple:
-        data = bytes(self.held[:size])
-        del self.held[:size]
-        self.digest.update(data)
-        self.size += len(data)
-        self.chunk_no += 1
-        total, digest = self.size, base64.b32encode(self.digest.digest()).decode()
-        if self.fields["warc-type"] == "revisit":  # the payload itself is in the record referred to
-            total = int(self.declared) if self.declared else None
-            digest = self.fields.get("warc-payload-digest", "").removeprefix("sha1:") or None
-        return (self.fields.get("warc-record-id"), self.fields["warc-type"], self.fields.get("warc-refers-to"),
-                self.fields.get("warc-target-uri"), self.chunk_no - 1, data, total, digest, last)
-
-
-def fields_of(lines: list[bytes]) -> dict[str, str]:
-    """Header lines as a dictionary with lower-case names."""
-    pairs = (line.decode("utf-8", "replace").partition(":") for line in lines)
-    return {key.strip().lower(): value.strip() for key, _, value in pairs}
+        left = int(fields.get("content-length", 0))
+        declared: dict[str, str] = {}
+        if fields.get("content-type", "").startswith("application/http"):
+            declared, read = header_fields(archive, left)
+            left -= read
+        revisit = fields["warc-type"] == "revisit"  # the payload itself is in the record referred to
+        digest, size, chunk_no = hashlib.sha1(), 0, 0
+        while left or not chunk_no:
+            data = archive.read(min(left, chunk_bytes))
+            if left and not data:
+                raise EOFError(f"the archive ends inside record {fields.get('warc-record-id')}")
+            digest.update(data)
+            size, left = size + len(data), left - len(data)
+            if revisit:
+                total = int(declared["content-length"]) if "content-length" in declared else None
+                code = fields.get("warc-payload-digest", "").removeprefix("sha1:") or None
+            else:
+                total, code = size, base64.b32encode(digest.digest()).decode()
+            yield (fields.get("warc-record-id"), fields["warc-type"], fields.get("warc-refers-to"),
+                   fields.get("warc-target-uri"), chunk_no, data, total, code, not left)
+            chunk_no += 1
 
 
 def read_chunks(spark: SparkSession, path: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
@@ -128,35 +140,27 @@ def read_chunks(spark: SparkSession, path: str, chunk_bytes: int = CHUNK_BYTES)
 
     ``payload_bytes`` and ``payload_digest`` are over the payload up to the end of the
     chunk; the row with ``is_last`` has them for the whole. An empty payload is one
-    empty chunk. A revisit has the size and digest that it declares.
+    empty chunk. A revisit has the size and digest that it declares. The archives must
+    be in storage that ``pyarrow.fs`` can open: shared folders, HDFS, S3 or GCS.
     """
 
     def parse(batches: Iterator) -> Iterator:
-        import pyarrow as pa
+        from pyarrow import fs
 
-        head: list[bytes] = []
-        record = None
         for batch in batches:
-            out: list[tuple] = []
-            held = 0
-            for value in batch.column(0).cast(pa.large_binary()):
-                line = value.as_py() + b"\n"
-                if record is None:
-                    if line.strip():
-                        head.append(line)
-                    elif head:
-                        record, head = Record(head, chunk_bytes), []
-                else:
-                    out += record.add(line[:record.left])
-                if record is not None and not record.left:
-                    out.append(record.chunk(len(record.held), True))
-                    record = None
-                    held += len(out[-1][5])
-                if held > 16 * CHUNK_BYTES or len(out) >= 1000:
-                    yield table(out)
-                    out, held = [], 0
-            if out:
-                yield table(out)
+            for url in batch.column(0).to_pylist():
+                store, name = fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", url), safe="/:@"))
+                with store.open_input_stream(name, compression=None) as packed, gzip.GzipFile(fileobj=packed) as archive:
+                    out: list[tuple] = []
+                    held = 0
+                    for chunk in chunks_of(archive, chunk_bytes):
+                        out.append(chunk)
+                        held += len(chunk[5])
+                        if held >= 4 * CHUNK_BYTES or len(out) >= 1000:
+                            yield table(out)
+                            out, held = [], 0
+                    if out:
+                        yield table(out)
 
     def table(rows: list[tuple]):
         import pyarrow as pa
@@ -165,7 +169,9 @@ def read_chunks(spark: SparkSession, path: str, chunk_bytes: int = CHUNK_BYTES)
         names = [column.split()[0] for column in CHUNKS.split(", ")]
         return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names)
 
-    return spark.read.option("lineSep", "\n").text(path).mapInArrow(parse, CHUNKS)
+    # Only the names are read here: Spark deals the files out by their size.
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).select("path")
+    return files.mapInArrow(parse, CHUNKS)
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,13 +2,17 @@
 
 import base64
 import hashlib
+import io
 import re
+import tracemalloc
+
+import pytest
 
 from corpus_pipeline import mix
 from tallybook.llm.common import new_path
 from tallybook.llm.mixing import mix_sources, mix_texts, words_taken
 from tallybook.llm.urls import judge_urls
-from tallybook.llm.warc import read_chunks, write_warc
+from tallybook.llm.warc import chunks_of, read_chunks, write_warc
 
 
 def test_rules_then_words_decide(spark):
@@ -66,6 +70,41 @@ def test_archives_round_trip_in_chunks(spark):
         assert whole[f"<urn:page:{i}>"] == (payload if refers == i else b"")
 
 
+def test_payload_of_one_long_line_is_read_in_chunks():
+    class Zeros(io.RawIOBase):
+        """An archive of one record with 1 GB of payload and no line break, made up as it is read."""
+
+        head = b"WARC/1.1\r\nWARC-Type: resource\r\nContent-Length: %d\r\n\r\n" % (1 << 30)
+        at = 0
+
+        def readable(self):
+            return True
+
+        def readinto(self, out):
+            part = self.head[self.at:self.at + len(out)] or bytes(min(len(out), len(self.head) + (1 << 30) - self.at))
+            out[:len(part)] = part
+            self.at += len(part)
+            return len(part)
+
+    tracemalloc.start()
+    count = sum(1 for _ in chunks_of(io.BufferedReader(Zeros()), 1 << 24))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert count == 64 and peak < 100 << 20
+
+
+def test_cut_archives_fail_and_empty_ones_have_no_records(spark):
+    record = b"WARC/1.1\r\nWARC-Type: resource\r\nContent-Length: 10\r\n\r\n0123456789\r\n\r\n"
+    assert [c[5] for c in chunks_of(io.BytesIO(record * 2), 6)] == [b"012345", b"6789"] * 2
+    with pytest.raises(EOFError):
+        list(chunks_of(io.BytesIO(record[:-8]), 6))
+    pages = spark.createDataFrame([(1, None, "a"), (1, None, "a"), (1, None, "b"), (0, None, "a")], "page_id long, url string, html string")
+    for rows, want in ((pages, [("0", "revisit"), ("1", "response"), ("1", "response"), ("1", "response")]), (pages.limit(0), [])):
+        path = new_path(spark, "archive")
+        write_warc(rows, path)
+        assert sorted((r["record_id"][10:-1], r["record_type"]) for r in read_chunks(spark, path).collect()) == want
+
+
 def test_mix_meets_targets(spark):
     sizes = {"a": [4000, 3000, 1], "b": [10], "c": [700] * 5, "d": [2500, 2500], None: [30, 0]}
     rows, n = [], 0
