@@ -83,6 +83,11 @@ def _stored_key(k1: int):
     return F.struct(F.lit(k1).cast("bigint").alias("k1"), F.lit(0).alias("k2"), F.lit(k1).cast("bigint").alias("seq"))
 
 
+def _in_books(stored: DataFrame | None) -> DataFrame | None:
+    """Stored state with the book it belongs to, by default a client's only one."""
+    return stored if stored is None or "sub" in stored.columns else stored.withColumn("sub", F.lit(0).cast("bigint"))
+
+
 class Ledger:
     """Settlement of a set of valid rows (see :func:`classify.ledger_rows`).
 
@@ -94,8 +99,9 @@ class Ledger:
 
     A ledger may go on from an earlier one: ``accounts`` (``ACCOUNT_STATE``) has the accounts
     that are open from the start, one row per client; ``ids`` (``ID_STATE``) has the accepted deposit
-    and withdrawal of each ``(client, tx)``, as far as the rows may refer to them. Both need
-    ``sub`` to be unset. The attributes are lazily built DataFrames sharing one plan.
+    and withdrawal of each ``(client, tx)``, as far as the rows may refer to them. With ``sub``,
+    both have a column ``sub`` that names the book. The attributes are lazily built DataFrames
+    sharing one plan.
     """
 
     def __init__(self, rows: DataFrame, hold=0, sub: str | None = None, scan_partitions: int | None = None,
@@ -104,8 +110,8 @@ class Ledger:
         self.hold = hold
         self.scan_partitions = scan_partitions
         self.large = large
-        self.opening = accounts
-        self.ids = ids
+        self.opening = _in_books(accounts)
+        self.ids = _in_books(ids)
         rows = rows.withColumn("ok", order_key(hold) if order is None else order)
         self.rows = rows.withColumn("sub", F.col(sub).cast("bigint") if sub else F.lit(0).cast("bigint"))
         self.book = ["client", "sub"]
@@ -115,7 +121,7 @@ class Ledger:
     def _by_id(self) -> DataFrame:
         r = self.rows
         if self.ids is not None:
-            r = r.join(self.ids.select(*ID_STATE), ["client", "tx"], "left")
+            r = r.join(self.ids.select("sub", *ID_STATE), [*self.book, "tx"], "left")
         wt = Window.partitionBy(*self.book, "tx")
         t = F.col("type")
         first_positive = F.min(
@@ -177,7 +183,7 @@ class Ledger:
         )
         if self.opening is None:
             return state
-        known = self.opening.select("client", F.lit(0).cast("bigint").alias("sub"), F.col("locked").alias("was_locked"))
+        known = self.opening.select(*self.book, F.col("locked").alias("was_locked"))
         nothing = F.lit(None).cast("bigint").alias("seq"), F.lit(None).cast("timestamp").alias("ts")
         return state.join(known, self.book, "full").select(
             *self.book,
@@ -263,7 +269,7 @@ class Ledger:
     def _opening_rows(self) -> DataFrame:
         """Each stored account as a first row that brings its funds; a locked one has that outcome."""
         return self.opening.select(
-            "client", F.lit(0).cast("bigint").alias("sub"), F.lit(OPENING).alias("type"), _stored_key(_BEFORE).alias("ok"),
+            *self.book, F.lit(OPENING).alias("type"), _stored_key(_BEFORE).alias("ok"),
             F.when(F.col("locked"), "locked").otherwise("applied").alias("outcome"),
             F.col("available").cast(MONEY).alias("d_available"), F.col("held").cast(MONEY).alias("d_held"), F.lit(False).alias("repeated"))
 

@@ -99,10 +99,6 @@ def point_in_time_balances(spark: SparkSession, folder: str) -> DataFrame:
     return Ledger(ledger_rows(raw), hold=0).accounts
 
 
-def daily_balance_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.daily_balance_snapshots(read_feed(spark, folder))
-
-
 def hold_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
     return reports.hold_sensitivity(
         account_balances(spark, folder), account_balances_hold_day(spark, folder)
@@ -336,6 +332,7 @@ def write_transaction_outcomes(spark: SparkSession, folder: str, out: str) -> No
 
 def write_daily_balance_snapshots(spark: SparkSession, folder: str, out: str) -> None:
     """Write the end-of-day snapshots partitioned by day."""
+    from tallybook.plans.snapshots import daily_balance_snapshots
     from tallybook.sources.sinks import write_table
 
     write_table(daily_balance_snapshots(spark, folder), out, partition_by=["day"])

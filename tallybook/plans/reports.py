@@ -214,32 +214,33 @@ def held_funds_by_feed(ledger: Ledger, partner_feeds: DataFrame) -> DataFrame:
 # -- balances ------------------------------------------------------------------
 
 
-def running_balances(ledger: Ledger, rows_per_bucket: int | None = None) -> DataFrame:
-    """The book after every row of an opened account, with the row's outcome.
+def running_book(ledger: Ledger, rows_per_bucket: int | None = None) -> DataFrame:
+    """The journal of opened accounts with running sums up to each row, itself included.
 
-    Running sums are computed in two levels (per seq bucket, then inside it), so
-    a client with a very long history is spread over many tasks.
+    ``run_d_available`` and ``run_d_held`` are balances, ``run_charged`` counts applied
+    chargebacks and ``run_rows`` rows. The sums are computed in two levels (per seq bucket, then
+    inside it), so a client with a very long history is spread over many tasks.
     """
-    j = ledger.journal.filter(F.col("outcome") != "no_account").withColumn(
-        "_lock", ((F.col("type") == "chargeback") & (F.col("outcome") == "applied")).cast("int")
-    )
-    j = j.withColumn("_k1", F.col("ok.k1")).withColumn("_k2", F.col("ok.k2"))
+    charged = (F.col("type") == "chargeback") & (F.col("outcome") == "applied")
+    j = ledger.journal.filter(F.col("outcome") != "no_account").withColumns({
+        "charged": charged.cast("bigint"), "rows": F.lit(1).cast("bigint"), "_k1": F.col("ok.k1"), "_k2": F.col("ok.k2")})
     kwargs = {} if rows_per_bucket is None else {"rows_per_bucket": rows_per_bucket}
     # The buckets are sized on the ledger's input, which costs no settlement.
     place = "seq" if ledger.hold in (0, None) else "_k1"
     bucket = seq_buckets(ledger.rows.select("seq", F.col("ok.k1").alias("_k1")), place, **kwargs)
     if bucket is not None:
         j = stored(j, "journal")  # it is read twice below
-    r = running_totals(
-        j, ["client", "sub"], ["_k1", "_k2", "seq"], bucket,
-        sums=["d_available", "d_held"], maxes=["_lock"],
-    )
-    return r.select(
+    return running_totals(j, ["client", "sub"], ["_k1", "_k2", "seq"], bucket, sums=["d_available", "d_held", "charged", "rows"])
+
+
+def running_balances(ledger: Ledger, rows_per_bucket: int | None = None) -> DataFrame:
+    """The book after every row of an opened account, with the row's outcome."""
+    return running_book(ledger, rows_per_bucket).select(
         "seq", "client", "type", "outcome",
         F.col("run_d_available").cast(MONEY).alias("available"),
         F.col("run_d_held").cast(MONEY).alias("held"),
         (F.col("run_d_available") + F.col("run_d_held")).cast(MONEY).alias("total"),
-        (F.col("runmax__lock") == 1).alias("locked"),
+        (F.col("run_charged") > 0).alias("locked"),
     )
 
 
@@ -332,63 +333,6 @@ def point_in_time_rows(raw: DataFrame, cutoff: dt.datetime) -> DataFrame:
     return raw.filter(F.col("ts") < F.lit(cutoff))
 
 
-def _snapshot_days(rows: DataFrame) -> DataFrame:
-    """Per client and active UTC day D: ``last_seq`` of rows stamped up to D and ``prefix``.
-
-    ``prefix`` is true when every row stamped up to D arrived before every row
-    stamped later, so the replay of day D is a prefix of the arrival order.
-    """
-    per_day = rows.groupBy("client", utc_day().alias("day")).agg(
-        F.max("seq").alias("dmax"), F.min("seq").alias("dmin")
-    )
-    # At most one row per client and day: small windows even for the largest client.
-    upto = Window.partitionBy("client").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    after = Window.partitionBy("client").orderBy("day").rowsBetween(1, Window.unboundedFollowing)
-    d = per_day.select(
-        "client", "day",
-        F.max("dmax").over(upto).alias("last_seq"),
-        F.min("dmin").over(after).alias("next_min"),
-    )
-    return d.withColumn("prefix", F.col("next_min").isNull() | (F.col("next_min") > F.col("last_seq")))
-
-
-def daily_snapshot_rows(rows: DataFrame, days: DataFrame) -> DataFrame:
-    """Valid rows replicated once per snapshot day that needs its own replay.
-
-    Each such (client, day) is an independent book keyed by ``snap_day``.
-    """
-    d = days.select("client", F.col("day").alias("snap"))
-    expanded = rows.withColumn("row_day", utc_day()).join(d, "client").filter(F.col("row_day") <= F.col("snap"))
-    return expanded.withColumn("snap_day", F.unix_date(F.col("snap")).cast("bigint")).drop("row_day", "snap")
-
-
-def daily_balance_snapshots(raw: DataFrame, rows_per_bucket: int | None = None) -> DataFrame:
-    """End-of-day books for every client and UTC day with activity.
-
-    The snapshot of day D replays, in arrival order, every row stamped before
-    the end of D. Where that set is a prefix of the arrival order (no row stamped
-    later arrived earlier), the snapshot is the running balance after its last
-    row in the full replay. Only days disturbed by late rows are replayed on
-    their own.
-    """
-    rows = ledger_rows(raw)
-    days = _snapshot_days(rows)
-    full = Ledger(rows, hold=0)
-    rb = running_balances(full, rows_per_bucket).select(
-        "client", F.col("seq").alias("last_seq"), "available", "held", "total", "locked"
-    )
-    from_prefix = days.filter(F.col("prefix")).join(rb, ["client", "last_seq"]).select(
-        "client", "day", "available", "held", "total", "locked"
-    )
-    disturbed = days.filter(~F.col("prefix"))
-    replayed = Ledger(daily_snapshot_rows(rows, disturbed), hold=0, sub="snap_day").accounts_by_book.select(
-        "client",
-        F.date_from_unix_date(F.col("sub").cast("int")).alias("day"),
-        "available", "held", "total", "locked",
-    )
-    return from_prefix.unionByName(replayed)
-
-
 # -- feed statistics -------------------------------------------------------------
 
 

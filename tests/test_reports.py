@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallybook.operators.classify import ledger_rows
 from tallybook.operators.ledger import Ledger
 from tallybook.plans import reports
+from tallybook.plans.snapshots import daily_balances
 from tallybook.sources.tables import read_feed
 
 
@@ -73,7 +74,7 @@ def test_point_in_time_and_snapshots_match_model(spark, data_dir):
     raw = read_feed(spark, path)
     got = Ledger(ledger_rows(reports.point_in_time_rows(raw, cutoff))).accounts.collect()
     assert {r["client"]: (r["available"], r["held"], r["total"], r["locked"]) for r in got} == want
-    snaps = reports.daily_balance_snapshots(raw)
+    snaps = daily_balances(raw)
     day = dt.date(2026, 3, 20)
     end = dt.datetime(2026, 3, 21, tzinfo=dt.timezone.utc)
     _, at_day = settle([r for r in rows if r["ts"] < end], 0)
