@@ -39,8 +39,7 @@ def resent_files(lines: DataFrame, partner_feeds: DataFrame) -> DataFrame:
     resent = files.join(first, same).where("file_path <> original_path")
 
     merged = csv_feed.union_partner_feeds(lines, partner_feeds)
-    feed = merged.select(F.col("ord").alias("seq"), "feed_id", F.lit(None).cast("timestamp").alias("ts"), "type", "client", "tx", "amount")
-    effects = Ledger(ledger_rows(feed)).journal.where("outcome = 'applied'").select(
+    effects = Ledger(ledger_rows(csv_feed.as_feed(merged))).journal.where("outcome = 'applied'").select(
         F.col("seq").alias("ord"), (F.col("d_available") + F.col("d_held")).alias("change"))
     own = merged.join(resent.select("file_path"), "file_path", "left_semi").select("file_path", "ord").join(effects, "ord").groupBy("file_path").agg(
         F.count("*").alias("applied"), F.sum("change").alias("net"))
