@@ -342,16 +342,18 @@ def write_upserted_account_book(spark: SparkSession, folder: str, book_root: str
     """Merge fresh balances into the account table at ``book_root`` and commit it atomically.
 
     The table's committed version is read (or the stored ``account_book`` the
-    first time), merged, written as a new version and only then made current.
+    first time), merged, written as a new version and only then made current. The run
+    fails if another one has replaced the table meanwhile.
     """
     from tallybook.plans.book import merge_account_book
-    from tallybook.sources.sinks import read_versioned, write_versioned
+    from tallybook.sources.sinks import committed_runs, read_versioned, write_versioned
 
+    number = len(committed_runs(spark, book_root))
     book = read_versioned(spark, book_root)
     if book is None:
         book = read_table(spark, folder, "account_book")
     merged = merge_account_book(book, account_balances(spark, folder), as_of=F.current_timestamp())
-    return write_versioned(merged, book_root)
+    return write_versioned(merged, book_root, number)
 
 
 def settle_csv_folder(spark: SparkSession, folder: str, out: str) -> DataFrame:

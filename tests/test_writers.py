@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallybook.plans import jobs
 from tallybook.sources import csv_feed
-from tallybook.sources.sinks import read_versioned
+from tallybook.sources.sinks import committed_runs, read_versioned, write_versioned
 
 
 def test_upsert_is_atomic_and_repeatable(spark, data_dir):
@@ -24,6 +24,16 @@ def test_upsert_is_atomic_and_repeatable(spark, data_dir):
     assert second.count() == book.select("client").union(fresh.select("client")).distinct().count()
 
 
+def test_only_one_writer_replaces_a_version(spark):
+    root = os.path.join(tempfile.mkdtemp(prefix="tallybook-versions-"), "table")
+    assert read_versioned(spark, root) is None
+    for first, last, number in ((0, 3, 0), (3, 5, 1)):
+        write_versioned(spark.range(first, last), root, number)
+    with pytest.raises(OSError):
+        write_versioned(spark.range(9), root, 1)
+    assert [r[0] for r in read_versioned(spark, root).orderBy("id").collect()] == [3, 4] and len(committed_runs(spark, root)) == 2
+
+
 def test_snapshots_written_by_day(spark, data_dir):
     out = os.path.join(tempfile.mkdtemp(prefix="tallybook-snap-"), "snapshots")
     jobs.write_daily_balance_snapshots(spark, os.path.join(data_dir, "sf0.001"), out)
