@@ -7,13 +7,15 @@ budget; the union of what they find is verified on whole vectors in double
 precision.
 
 Vectors are packed into tiles along their first rotated coordinate. Only tiles
-that this coordinate does not part are joined, one pair of tiles per task.
+that this coordinate does not part are joined. Their pairs grow with the square of
+the input, so tiles are stored once and read for each pair, never copied to disk for it.
 """
 
 from __future__ import annotations
 
 import bisect
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -82,6 +84,11 @@ def spanning(a: np.ndarray, b: np.ndarray, linked: np.ndarray) -> np.ndarray:
         label = new
 
 
+def task_files(spark: SparkSession, tiles: int) -> int:
+    """Files to store tiles in: enough for all cores, and no more than 32 tiles in one."""
+    return min(tiles, max(spark.sparkContext.defaultParallelism, tiles // 32))
+
+
 def near_vectors(vectors: DataFrame, cosine: float = 0.9, tile: int = TILE_VECTORS) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for every vector.
 
@@ -99,42 +106,43 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, tile: int = TILE_VECTO
     edges = sorted(set(edges))
     reach = math.sqrt(max(0.0, 2 - 2 * cosine)) + 2 * shift
     last = [bisect.bisect_right(edges, edge + reach) for edge in edges] + [len(edges)]  # the farthest tile to join with
-    first = [bisect.bisect_left(last, t) for t in range(len(edges) + 1)]
 
     def pack(frame: pd.DataFrame) -> pd.DataFrame:
         mine = int(frame["tile"].iloc[0])
-        partners = [(min(mine, t), max(mine, t)) for t in range(first[mine], last[mine] + 1)]
-        return pd.DataFrame({"i": [i for i, _ in partners], "j": [j for _, j in partners], "tile": mine,
-                             "ids": frame["vec_id"].to_numpy().tobytes(), "units": b"".join(frame["unit"])})
-
-    def join(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.sort_values("tile")
-        if frame["i"].iloc[0] != frame["j"].iloc[0] and len(frame) < 2:
-            return pd.DataFrame({"a": [], "b": [], "n": []}, dtype="int64")  # the other tile is empty
-        ids = [np.frombuffer(x, np.int64) for x in frame["ids"]]
-        sides = [np.frombuffer(x).reshape(len(i), -1) for x, i in zip(frame["units"], ids)]
-        same = len(ids) == 1
-        rows, columns, linked = linked_pairs(sides[0], sides[-1], cosine)
+        return pd.DataFrame({"tile": [mine], "last": [last[mine]], "ids": [frame["vec_id"].to_numpy().tobytes()], "units": [b"".join(frame["unit"])]})
+
+    def links(i: int, j: int, ids: list[bytes], units: list[bytes]) -> pd.DataFrame:
+        own, other = (np.frombuffer(x, np.int64) for x in ids)
+        rows, columns, linked = linked_pairs(*(np.frombuffer(x).reshape(len(n), -1) for x, n in zip(units, (own, other))), cosine)
+        same = i == j
         if same:
             linked &= rows[:, None] != columns
-        a, b = ids[0][rows], ids[-1][columns]
+        a, b = own[rows], other[columns]
         counts = [(a, linked.sum(axis=1))] + ([] if same else [(b, linked.sum(axis=0))])
         ties = [spanning(a, b, linked)] if linked.any() else []
         out = [np.column_stack([x, x, n]) for x, n in counts]
         out += [np.column_stack([t, np.zeros(len(t), np.int64)]) for t in ties]
         return pd.DataFrame(np.concatenate(out), columns=["a", "b", "n"]).astype("int64").query("n > 0 or a != b")
 
+    def join(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for i, j, ids, other_ids, units, other_units in frame.itertuples(index=False):
+                yield links(i, j, [ids, other_ids], [units, other_units])
+
     bounds = np.array(edges)
 
     @F.pandas_udf("int")
     def tile_of(lead: pd.Series) -> pd.Series:
         return pd.Series(np.searchsorted(bounds, lead.to_numpy(), side="left").astype(np.int32))
 
-    packed = units.withColumn("tile", tile_of("lead")).groupBy("tile").applyInPandas(pack, "i int, j int, tile int, ids binary, units binary")
-    found = stored(packed.groupBy("i", "j").applyInPandas(join, "a long, b long, n long"), "vector-links")
-    links = found.where("n > 0").groupBy(F.col("a").alias("vec_id")).agg(F.sum("n").alias("n_links"))
+    packed = units.withColumn("tile", tile_of("lead")).groupBy("tile").applyInPandas(pack, "tile int, last int, ids binary, units binary")
+    own = stored(packed.repartition(task_files(vectors.sparkSession, tiles)), "tiles")
+    other = own.select(F.col("tile").alias("other"), F.col("ids").alias("other_ids"), F.col("units").alias("other_units"))
+    pairs = own.join(other.hint("shuffle_replicate_nl"), F.col("other").between(F.col("tile"), F.col("last")))  # a product without a shuffle
+    found = stored(pairs.select("tile", "other", "ids", "other_ids", "units", "other_units").mapInPandas(join, "a long, b long, n long"), "vector-links")
+    counts = found.where("n > 0").groupBy(F.col("a").alias("vec_id")).agg(F.sum("n").alias("n_links"))
     groups = components(found.where("n = 0").select("a", "b")).withColumnRenamed("node", "vec_id")
-    return (vectors.select("vec_id").join(sized(stored(links.join(groups, "vec_id", "left"), "vector-groups")), "vec_id", "left")
+    return (vectors.select("vec_id").join(sized(stored(counts.join(groups, "vec_id", "left"), "vector-groups")), "vec_id", "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
                     F.coalesce("component", "vec_id").alias("component_id"))
             .withColumn("kept", F.col("vec_id") == F.col("component_id")))

@@ -8,6 +8,8 @@ import numpy as np
 import pytest
 
 from tallybook.llm import near_duplicates as near_duplicates_module
+from tallybook.llm import near_vectors as near_vectors_module
+from tallybook.llm.common import stored
 from tallybook.llm.near_duplicates import near_duplicates
 from tallybook.llm.near_vectors import near_vectors
 
@@ -84,3 +86,11 @@ def test_vectors_equal_brute_force(spark):
         got = near_vectors(table, tile=tile).collect()
         assert {r["vec_id"]: (r["n_links"], r["component_id"], r["kept"]) for r in got} == want
     assert near_vectors(table.limit(0)).collect() == []
+
+
+def test_vectors_are_stored_once_for_all_pairs_of_tiles(spark, monkeypatch):
+    tables = {}
+    monkeypatch.setattr(near_vectors_module, "stored", lambda df, label: tables.setdefault(label, stored(df, label)))
+    rows = [(i, [float(x) for x in np.random.default_rng(i).standard_normal(8)]) for i in range(200)]  # made up for the test
+    near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), tile=20).collect()
+    assert tables["tiles"].selectExpr("sum(length(ids)) / 8").first()[0] == len(rows)
