@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallybook.functions.text import MONEY
 from tallybook.operators.classify import ledger_rows
 from tallybook.operators.ledger import Ledger
+from tallybook.operators.pieces import large_clients
 from tallybook.plans.reports import utc_day
 from tallybook.sources.tables import read_feed, read_table
 
@@ -46,5 +47,6 @@ def monthly_statements(journal: DataFrame, arrivals: DataFrame) -> DataFrame:
 
 def monthly_account_statements(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly statements of every account in the stored feed."""
-    ledger = Ledger(ledger_rows(read_feed(spark, folder)))
+    feed = read_feed(spark, folder)
+    ledger = Ledger(ledger_rows(feed), large=large_clients(feed))
     return monthly_statements(ledger.journal, read_table(spark, folder, "feed_arrivals"))
