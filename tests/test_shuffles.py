@@ -4,7 +4,7 @@ import contextlib
 import io
 import random
 
-from helpers import frame
+from helpers import dec, frame
 from test_pieces import made_up_feed
 
 from tallybook.operators.classify import ledger_rows
@@ -36,3 +36,11 @@ def test_the_invariant_check_settles_once(spark):
     with contextlib.redirect_stdout(text):
         violations.explain()
     assert "MapInArrow" not in text.getvalue()  # the ordered scan is not part of the plan again
+
+
+def test_stored_accounts_and_ids_take_the_same_shuffle(spark):
+    feed = frame(spark, made_up_feed(random.Random(6), 200, 4, 2))
+    accounts = spark.createDataFrame([(1, dec(3), dec(0), False)], "client long, available decimal(38,4), held decimal(38,4), locked boolean")
+    ids = spark.createDataFrame([(1, 1, 1, dec(3), 1, False, None, None)], "client long, tx long, deposit_seq long, deposit_amount decimal(38,4), "
+                                "deposit_feed long, disputed boolean, withdrawal_seq long, withdrawal_amount decimal(38,4)")
+    assert row_shuffles(Ledger(ledger_rows(feed), accounts=accounts, ids=ids).accounts) == 1
