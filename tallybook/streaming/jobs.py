@@ -4,31 +4,35 @@ Two queries, each with its own checkpoint:
 
 * :func:`start_classifier` validates rows as they arrive (stateless) and writes
   kept rows and quarantined rows;
-* :func:`start_ledger` settles them with the stateful processor and writes the
-  journal, the accounts, lock alerts and dispute changes.
-
-Both also write how many rows of each kind and outcome a batch had.
-
-Every sink is written through ``foreachBatch`` into a folder partitioned by
-``batch_id``, replacing that batch's partition on a retry, so a batch replayed
-after a failure or restart is written once. The ``*_view`` readers turn the
-batch logs into the current tables.
+* :func:`start_ledger` settles them. Each batch is a run on top of the stored ledger
+  (:mod:`tallybook.plans.incremental`): accounts, accepted ids, open disputes and waiting rows
+  carry over from batch to batch, and deposits never expire. The run also has the batch's lock
+  alerts, dispute changes and counts.
+
+With a withdrawal hold, every row waits until event time passes its effective time (``ts``, or
+``ts + hold`` for a withdrawal), whether its client sends anything more or not. No row is
+dropped for being late: one whose proper place has passed is applied at once, and readers of
+the accounts settle its client again from the journals.
+
+A batch replayed after a failure or restart counts once: the classifier replaces that batch's
+partition, and the ledger finds its run stored. The ``*_view`` readers turn the batch logs
+into the current tables.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from tallybook.functions.text import MONEY
-from tallybook.operators.classify import annotate, ledger_rows, parse_amount
-from tallybook.operators.ledger import Ledger
+from tallybook.functions.text import normalise_type
+from tallybook.operators.classify import annotate, parse_amount
+from tallybook.operators.ledger import CONTROL, OPENING, Ledger
 from tallybook.operators.order import hold_micros
-from tallybook.streaming.processor import EVENT_SCHEMA, STATE_SCHEMA, make_processor
+from tallybook.plans.incremental import LedgerState, with_totals
+from tallybook.session import stored
 
 # How long rows wait for earlier ones. Rows that come later still count (see accounts_view).
 DEFAULT_LATENESS = dt.timedelta(days=7)
@@ -36,12 +40,12 @@ LOGS = {
     "transactions": "seq long, ts timestamp, client long, tx long, type string, amount decimal(38,10)",
     "quarantine": "seq long, client long, type string, amount string, reason string",
     "skipped_counts": "type string, outcome string, rows long",
-    "journal": "seq long, client long, tx long, ts timestamp, type string, outcome string, d_available decimal(38,4), d_held decimal(38,4), "
-               "available decimal(38,4), held decimal(38,4), locked boolean, posted decimal(38,4)",
-    "journal_counts": "type string, outcome string, rows long",
-    "accounts": "client long, available decimal(38,4), held decimal(38,4), locked boolean, late long",
+}
+RUN_TABLES = {
+    "counts": "type string, outcome string, rows long",
     "locks": "client long, lock_seq long, lock_ts timestamp, lock_tx long",
-    "disputes": "client long, tx long, amount decimal(38,4), disputed_seq long, open boolean, at_seq long",
+    "disputes": "client long, tx long, amount decimal(38,4), disputed_seq long, open boolean",
+    "progress": "latest long, late long",
 }
 # A row with this arrival number only carries event time forward (see end_of_input_row).
 MARKER_SEQ = (1 << 63) - 1
@@ -50,10 +54,8 @@ MARKER_SEQ = (1 << 63) - 1
 def end_of_input_row(spark: SparkSession, schema, ts: dt.datetime | None = None) -> DataFrame:
     """A marker row that moves event time far ahead when a feed is closed.
 
-    It is a well-formed row with a reserved arrival number, so no validation step
-    can remove it before the watermark sees it (the optimizer pushes such filters
-    below the watermark); the state processor skips it, whatever its client. Its
-    time stamp lets the watermark pass every held withdrawal.
+    It has a reserved arrival number and is never settled. Its time stamp lets event time
+    pass every held withdrawal.
     """
     ts = ts or dt.datetime(2200, 1, 1, tzinfo=dt.timezone.utc)
     values = {f.name: None for f in schema.fields}
@@ -80,15 +82,9 @@ def _batch_writer(tables: dict[str, callable], root: str):
     return write
 
 
-def _start(df: DataFrame, writer, checkpoint: str, available_now: bool, name: str,
-           mode: str = "append", one_batch: bool = False) -> StreamingQuery:
-    w = df.writeStream.outputMode(mode).foreachBatch(writer).option("checkpointLocation", checkpoint).queryName(name)
-    if available_now:
-        # Timers ask for another batch for as long as withdrawals wait; one batch a start ends that.
-        w = w.trigger(once=True) if one_batch else w.trigger(availableNow=True)
-    else:
-        w = w.trigger(processingTime="10 seconds")
-    return w.start()
+def _start(df: DataFrame, writer, checkpoint: str, available_now: bool, name: str) -> StreamingQuery:
+    w = df.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint).queryName(name)
+    return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")).start()
 
 
 # -- classification --------------------------------------------------------------------
@@ -121,43 +117,63 @@ def start_classifier(raw: DataFrame, root: str, checkpoint: str, available_now:
 # -- settlement ----------------------------------------------------------------------------
 
 
-def settle_stream(raw: DataFrame, hold=0, lateness: dt.timedelta = DEFAULT_LATENESS) -> DataFrame:
-    """Ledger events from a raw feed stream (see :mod:`tallybook.streaming.processor`)."""
-    micros = hold_micros(hold)
-    if micros is None:
-        raise ValueError("withdrawals held to the end of input cannot be settled on a live feed")
+def _counts(journal: DataFrame) -> DataFrame:
+    return journal.where(F.col("type") != OPENING).groupBy("type", "outcome").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def _locks(journal: DataFrame) -> DataFrame:
+    """The chargeback that locked an account, for each account that a run locked."""
+    kind, outcome = F.col("type"), F.col("outcome")
+    found = journal.groupBy("client").agg(
+        F.min(F.when((kind == "chargeback") & (outcome == "applied"), F.struct("ok", "seq", "ts", "tx"))).alias("lock"),
+        F.max((kind == OPENING) & (outcome == "locked")).alias("was_locked"))
+    return found.where("lock is not null and not was_locked").select(
+        "client", F.col("lock.seq").alias("lock_seq"), F.col("lock.ts").alias("lock_ts"), F.col("lock.tx").alias("lock_tx"))
+
+
+def _disputes(journal: DataFrame) -> DataFrame:
+    """Where each deposit stands whose dispute a run opened or ended."""
+    changes = journal.where(F.col("type").isin(*CONTROL) & (F.col("outcome") == "applied"))
+    last = changes.groupBy("client", "tx").agg(F.max_by(F.struct("type", "seq", "ref_amount"), "ok").alias("last"))
+    return last.select("client", "tx", F.col("last.ref_amount").alias("amount"), F.col("last.seq").alias("disputed_seq"),
+                       (F.col("last.type") == "dispute").alias("open"))
+
+
+def settle_batch(new: DataFrame, batch_id: int, root: str, hold=0, lateness: dt.timedelta = DEFAULT_LATENESS) -> None:
+    """Add the rows of one batch to the ledger under ``root``; with a hold, those whose time has come."""
+    spark, micros, latest, late = new.sparkSession, hold_micros(hold), None, None
+    state = LedgerState(spark, root)
+    if state.mark is not None and batch_id <= state.mark:
+        return
+    beside = {}
     if micros:
-        raw = raw.withColumn("event_time", F.col("ts")).withWatermark("event_time", f"{int(lateness.total_seconds())} seconds")
-    rows = ledger_rows(raw, keep=("event_time",) if micros else ()).withColumn("ts", F.unix_micros("ts"))
-    # With event-time timers, Spark would drop rows behind the watermark.
-    timeout = GroupStateTimeout.ProcessingTimeTimeout if micros else GroupStateTimeout.NoTimeout
-    events = rows.groupBy("client").applyInPandasWithState(
-        make_processor(micros, marker_seq=MARKER_SEQ), EVENT_SCHEMA, STATE_SCHEMA, "update", timeout
-    )
-    return events.withColumn("ts", F.timestamp_micros("ts"))
+        wait = lateness // dt.timedelta(microseconds=1)
+        before = state.log("progress", RUN_TABLES["progress"]).agg(F.max("latest")).first()[0]
+        applies = F.unix_micros("ts") + F.when(normalise_type(F.col("type")) == "withdraw", micros).otherwise(0)
+        behind = F.lit(False) if before is None else applies < before - wait
+        latest, late = annotate(new).agg(
+            F.greatest(F.max(F.unix_micros("ts")), F.lit(before)), F.count(F.when(F.col("reason").isNull() & (F.col("seq") != MARKER_SEQ) & behind, 1))).first()
+        if state.runs:
+            new = new.unionByName(spark.read.schema(new.schema).parquet(f"{root}/{state.runs[-1]}/waiting"))
+        waits = F.coalesce(applies >= (latest or 0) - wait, F.lit(False))
+        rows = stored(new.where(F.col("seq") != MARKER_SEQ).withColumn("waits", waits), "arrived")
+        new, beside["waiting"] = rows.where("not waits").drop("waits"), rows.where("waits").drop("waits")
+    else:
+        new = new.where(F.col("seq") != MARKER_SEQ)
+    beside["progress"] = spark.createDataFrame([(latest, late)], RUN_TABLES["progress"])
+    state.add_run(new, batch_id, beside, hold, {"counts": _counts, "locks": _locks, "disputes": _disputes})
 
 
 def start_ledger(raw: DataFrame, root: str, checkpoint: str, hold=0,
                  lateness: dt.timedelta = DEFAULT_LATENESS, available_now: bool = True) -> StreamingQuery:
-    """Settle continuously; journal, accounts, locks and dispute changes under ``root``."""
-    events = settle_stream(raw, hold, lateness)
-    kind = F.col("kind")
-    tables = {
-        "journal": lambda b: b.filter(kind == "row").select(
-            "seq", "client", "tx", "ts", "type", "outcome", "d_available", "d_held",
-            "available", "held", "locked", "posted",
-        ),
-        "journal_counts": lambda b: b.filter(kind == "row").groupBy("type", "outcome").agg(F.count(F.lit(1)).alias("rows")),
-        "accounts": lambda b: b.filter(kind == "account").select("client", "available", "held", "locked", "late"),
-        "locks": lambda b: b.filter(kind == "lock").select(
-            "client", F.col("seq").alias("lock_seq"), F.col("ts").alias("lock_ts"), F.col("tx").alias("lock_tx")
-        ),
-        "disputes": lambda b: b.filter(kind == "dispute").select(
-            "client", "tx", "amount", F.col("seq").alias("disputed_seq"), "open", F.col("ref_seq").alias("at_seq")
-        ),
-    }
-    return _start(events, _batch_writer(tables, root), checkpoint, available_now, "ledger", "update",
-                  one_batch=bool(hold_micros(hold)))
+    """Settle continuously; the ledger is stored below ``root``."""
+    if hold_micros(hold) is None:
+        raise ValueError("withdrawals held to the end of input cannot be settled on a live feed")
+    return _start(raw, lambda batch, batch_id: settle_batch(batch, batch_id, _runs(root), hold, lateness), checkpoint, available_now, "ledger")
+
+
+def _runs(root: str) -> str:
+    return f"{root}/settled"
 
 
 def _log(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -168,40 +184,47 @@ def _log(spark: SparkSession, root: str, table: str) -> DataFrame:
 # -- current tables from the batch logs -------------------------------------------------------
 
 
-def _latest(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    latest = df.groupBy(*keys).agg(F.max_by(F.struct(*df.columns), F.struct(*order)).alias("r"))
-    return latest.select("r.*")
+def _passed(journal: DataFrame) -> DataFrame:
+    """``client``, ``run`` and ``passed`` for runs with late rows: rows before ``passed`` came after their place had passed."""
+    places = journal.groupBy("client", "run").agg(F.min("ok").alias("first"), F.max("ok").alias("last"))
+    earlier = Window.partitionBy("client").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
+    return places.withColumn("passed", F.max("last").over(earlier)).where("first < passed").select("client", "run", "passed")
 
 
 def accounts_view(spark: SparkSession, root: str, hold=0) -> DataFrame:
     """The current accounts, with late rows in their proper place.
 
-    Clients with late rows are settled again from their journal, under the ``hold``
+    Clients with late rows are settled again from the journals, under the ``hold``
     of the stream.
     """
-    a = _latest(_log(spark, root, "accounts"), ["client"], ["batch_id"])
-    in_order = a.filter(F.col("late") == 0).select(
-        "client", "available", "held", (F.col("available") + F.col("held")).cast(MONEY).alias("total"), "locked"
-    )
-    rows = _log(spark, root, "journal").join(a.filter(F.col("late") > 0), "client", "left_semi").select(
-        "seq", "ts", F.lit(None).cast("bigint").alias("feed_id"), "client", "tx", "type", "posted"
-    )
-    return in_order.unionByName(Ledger(rows, hold).accounts)
+    state = LedgerState(spark, _runs(root))
+    accounts, journal = with_totals(state.accounts()), state.journal.where(F.col("type") != OPENING)
+    late = stored(_passed(journal).select("client").distinct(), "late-clients")
+    if late.isEmpty():
+        return accounts
+    rows = journal.join(late, "client", "left_semi").select("seq", "ts", "feed_id", "client", "tx", "type", "posted")
+    return accounts.join(late, "client", "left_anti").unionByName(Ledger(rows, hold).accounts)
 
 
 def late_rows_count(spark: SparkSession, root: str) -> DataFrame:
-    """How many rows came after their proper place had passed."""
-    a = _latest(_log(spark, root, "accounts"), ["client"], ["batch_id"])
-    return a.agg(F.sum("late").alias("late_rows"))
+    """How many rows came behind event time, or without a hold, after a row of their client with a higher ``seq``."""
+    journal = LedgerState(spark, _runs(root)).journal.where(F.col("type") != OPENING)
+    by_order = journal.join(_passed(journal), ["client", "run"]).where("ok < passed").agg(F.count(F.lit(1)).alias("by_order"))
+    by_time = _run_log(spark, root, "progress").agg(F.sum("late").alias("by_time"))
+    return by_time.crossJoin(by_order).select(F.coalesce("by_time", "by_order").alias("late_rows"))
+
+
+def _run_log(spark: SparkSession, root: str, table: str) -> DataFrame:
+    return LedgerState(spark, _runs(root)).log(table, RUN_TABLES[table])
 
 
 def open_disputes_view(spark: SparkSession, root: str) -> DataFrame:
-    d = _latest(_log(spark, root, "disputes"), ["client", "tx"], ["batch_id", "at_seq"])
-    return d.filter(F.col("open")).select("client", "tx", "amount", "disputed_seq")
+    last = _run_log(spark, root, "disputes").groupBy("client", "tx").agg(F.max_by(F.struct("open", "amount", "disputed_seq"), "run").alias("last"))
+    return last.where("last.open").select("client", "tx", "last.amount", "last.disputed_seq")
 
 
 def lock_alerts_view(spark: SparkSession, root: str) -> DataFrame:
-    return _log(spark, root, "locks").drop("batch_id")
+    return _run_log(spark, root, "locks").drop("run")
 
 
 def transactions_view(spark: SparkSession, root: str) -> DataFrame:
@@ -214,5 +237,5 @@ def quarantine_view(spark: SparkSession, root: str) -> DataFrame:
 
 def outcome_counts_view(spark: SparkSession, root: str) -> DataFrame:
     """Rows by type and outcome so far. Each batch keeps its own counts, so a retried one counts once."""
-    counts = _log(spark, root, "journal_counts").unionByName(_log(spark, root, "skipped_counts"))
+    counts = _run_log(spark, root, "counts").drop("run").unionByName(_log(spark, root, "skipped_counts").drop("batch_id"))
     return counts.groupBy("type", "outcome").agg(F.sum("rows").alias("rows"))
