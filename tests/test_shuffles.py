@@ -9,7 +9,7 @@ from test_pieces import made_up_feed
 
 from tallybook.operators.classify import ledger_rows
 from tallybook.operators.ledger import Ledger
-from tallybook.plans.reports import ledger_invariant_violations
+from tallybook.plans.reports import ledger_invariant_violations, running_balances
 from tallybook.plans.windows import dispute_windows
 
 
@@ -44,3 +44,8 @@ def test_stored_accounts_and_ids_take_the_same_shuffle(spark):
     ids = spark.createDataFrame([(1, 1, 1, dec(3), 1, False, None, None)], "client long, tx long, deposit_seq long, deposit_amount decimal(38,4), "
                                 "deposit_feed long, disputed boolean, withdrawal_seq long, withdrawal_amount decimal(38,4)")
     assert row_shuffles(Ledger(ledger_rows(feed), accounts=accounts, ids=ids).accounts) == 1
+
+
+def test_running_balances_take_the_same_shuffle(spark):
+    ledger = Ledger(ledger_rows(frame(spark, made_up_feed(random.Random(7), 200, 4, 2))))
+    assert row_shuffles(running_balances(ledger), "seq") == 1
