@@ -13,7 +13,7 @@ from tallybook.operators.classify import ledger_rows
 from tallybook.operators.ledger import Ledger
 from tallybook.operators.pieces import large_clients
 from tallybook.plans import jobs
-from tallybook.plans.reports import apply_withdrawals
+from tallybook.plans.reports import apply_withdrawals, running_balances
 
 
 def made_up_feed(rng, rows, clients, funds):
@@ -62,3 +62,11 @@ def test_money_beyond_28_digits(spark):
             for i, (t, a) in enumerate([("deposit", big), ("withdraw", "0.0001"), ("withdraw", big), ("withdraw", "9" * 32)])]
     got = Ledger(ledger_rows(frame(spark, rows)), large=large_clients(frame(spark, rows), least=1)).accounts.first()
     assert got["available"] == Decimal("8" + "9" * 32 + ".9999")
+
+
+def test_running_balances_with_and_without_large_clients(spark):
+    feed = frame(spark, made_up_feed(random.Random(8), 400, 4, 2))
+    large = large_clients(feed, pieces=4, least=50)
+    assert large is not None
+    got, want = ({tuple(r) for r in running_balances(Ledger(ledger_rows(feed), large=some)).collect()} for some in (large, None))
+    assert got == want and len(got) > 100
