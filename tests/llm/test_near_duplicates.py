@@ -1,5 +1,7 @@
 """The similarity joins against brute force over all pairs."""
 
+import contextlib
+import io
 import itertools
 import random
 import re
@@ -94,3 +96,27 @@ def test_vectors_are_stored_once_for_all_pairs_of_tiles(spark, monkeypatch):
     rows = [(i, [float(x) for x in np.random.default_rng(i).standard_normal(8)]) for i in range(200)]  # made up for the test
     near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), tile=20).collect()
     assert tables["tiles"].selectExpr("sum(length(ids)) / 8").first()[0] == len(rows)
+
+
+def test_whole_sets_are_shuffled_once(spark, monkeypatch):
+    """Also where too many documents are linked for their ids to be broadcast. The texts are made up for the test."""
+    monkeypatch.setattr(near_duplicates_module, "sized", lambda df: df)
+    plans = {}
+
+    def kept(df, label):
+        text = io.StringIO()
+        with contextlib.redirect_stdout(text):
+            df.explain("formatted")
+        plans[label] = text.getvalue()
+        return stored(df, label)
+
+    monkeypatch.setattr(near_duplicates_module, "stored", kept)
+    docs = spark.createDataFrame([(i, f"a b c d e f g h {i // 2}") for i in range(8)], "doc_id long, text string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert {r["component_id"] for r in near_duplicates(docs).collect()} == {0, 2, 4, 6}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    exchanges = [d for plan in plans.values() for d in plan.split("\n\n") if d.strip() and ") Exchange" in d.splitlines()[0]]
+    assert sum("ngrams#" in d for d in exchanges) == 1
