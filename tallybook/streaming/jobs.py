@@ -123,10 +123,10 @@ def _counts(journal: DataFrame) -> DataFrame:
 
 def _locks(journal: DataFrame) -> DataFrame:
     """The chargeback that locked an account, for each account that a run locked."""
-    kind, outcome = F.col("type"), F.col("outcome")
-    found = journal.groupBy("client").agg(
-        F.min(F.when((kind == "chargeback") & (outcome == "applied"), F.struct("ok", "seq", "ts", "tx"))).alias("lock"),
-        F.max((kind == OPENING) & (outcome == "locked")).alias("was_locked"))
+    charged = (F.col("type") == "chargeback") & (F.col("outcome") == "applied")
+    was_locked = (F.col("type") == OPENING) & (F.col("outcome") == "locked")
+    found = journal.where(charged | was_locked).groupBy("client").agg(
+        F.min(F.when(charged, F.struct("ok", "seq", "ts", "tx"))).alias("lock"), F.max(was_locked).alias("was_locked"))
     return found.where("lock is not null and not was_locked").select(
         "client", F.col("lock.seq").alias("lock_seq"), F.col("lock.ts").alias("lock_ts"), F.col("lock.tx").alias("lock_tx"))
 
