@@ -87,6 +87,11 @@ def _start(df: DataFrame, writer, checkpoint: str, available_now: bool, name: st
     return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")).start()
 
 
+def _spread(rows: DataFrame) -> DataFrame:
+    """The same rows, dealt out evenly: a batch that comes in one large file would otherwise be one task's work."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+
+
 # -- classification --------------------------------------------------------------------
 
 
@@ -111,7 +116,7 @@ def start_classifier(raw: DataFrame, root: str, checkpoint: str, available_now:
         "skipped_counts": lambda b: b.filter(F.col("reason").isNotNull()).groupBy(
             F.lit(None).cast("string").alias("type"), F.col("reason").alias("outcome")).agg(F.count(F.lit(1)).alias("rows")),
     }
-    return _start(classify_stream(raw), _batch_writer(tables, root), checkpoint, available_now, "classifier")
+    return _start(classify_stream(_spread(raw)), _batch_writer(tables, root), checkpoint, available_now, "classifier")
 
 
 # -- settlement ----------------------------------------------------------------------------
@@ -156,10 +161,10 @@ def settle_batch(new: DataFrame, batch_id: int, root: str, hold=0, lateness: dt.
         if state.runs:
             new = new.unionByName(spark.read.schema(new.schema).parquet(f"{root}/{state.runs[-1]}/waiting"))
         waits = F.coalesce(applies >= (latest or 0) - wait, F.lit(False))
-        rows = stored(new.where(F.col("seq") != MARKER_SEQ).withColumn("waits", waits), "arrived")
+        rows = stored(_spread(new.where(F.col("seq") != MARKER_SEQ).withColumn("waits", waits)), "arrived")
         new, beside["waiting"] = rows.where("not waits").drop("waits"), rows.where("waits").drop("waits")
     else:
-        new = new.where(F.col("seq") != MARKER_SEQ)
+        new = stored(_spread(new.where(F.col("seq") != MARKER_SEQ)), "arrived")
     beside["progress"] = spark.createDataFrame([(latest, late)], RUN_TABLES["progress"])
     state.add_run(new, batch_id, beside, hold, {"counts": _counts, "locks": _locks, "disputes": _disputes})
 
